@@ -136,3 +136,187 @@ def top_products_by_area_query(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "product_info"),
         read_table(spark, base, "city_info"),
     )
+
+
+def visits(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "visit_actions")
+
+
+def products(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "product_info")
+
+
+def cities(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "city_info")
+
+
+def product_click_star_join(v: DataFrame, p: DataFrame, c: DataFrame) -> DataFrame:
+    """Every click joined to its product name, city name and area (bounded dimensions broadcast)."""
+    clicks = v.where(F.col("click_product_id") > -1)
+    return (clicks.join(F.broadcast(p.select(F.col("product_id").alias("click_product_id"), "product_name")),
+                        "click_product_id")
+            .join(F.broadcast(c.select("city_id", "city_name", "area")), "city_id")
+            .select("user_id", "session_id", "action_time", "click_product_id", "product_name", "city_id",
+                    "city_name", "area"))
+
+
+def product_clicks_with_zero(v: DataFrame, p: DataFrame) -> DataFrame:
+    """Click count of every product, 0 for products nobody clicked.
+
+    Clicks are counted per product id first (partial aggregation absorbs a
+    product favoured by a crawler), then joined to the product list.
+    """
+    counts = (v.where(F.col("click_product_id") > -1).groupBy(F.col("click_product_id").alias("product_id"))
+              .agg(F.count(F.lit(1)).alias("clicks")))
+    return (p.select("product_id", "product_name").join(counts, "product_id", "left")
+            .select("product_id", "product_name", F.coalesce(F.col("clicks"), F.lit(0)).alias("clicks")))
+
+
+def _keywords(v: DataFrame) -> DataFrame:
+    return v.where(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != "null"))
+
+
+def search_keyword_counts(v: DataFrame) -> DataFrame:
+    """Word frequencies, splitting on single spaces after dropping trailing spaces, case kept.
+
+    Keywords of spaces only give no words; a leading space or a double space
+    gives an empty word, which is counted.
+    """
+    kw = _keywords(v).where(~F.col("search_keyword").rlike("^ +$"))
+    words = F.explode(F.split(F.rtrim(F.col("search_keyword")), " ", -1)).alias("word")
+    return kw.select(words).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def frequent_keywords(v: DataFrame, min_uses: int = 2) -> DataFrame:
+    """Whole keywords used at least ``min_uses`` times."""
+    return (_keywords(v).groupBy("search_keyword").agg(F.count(F.lit(1)).alias("uses"))
+            .where(F.col("uses") >= min_uses))
+
+
+def visits_by_hour_of_day(v: DataFrame) -> DataFrame:
+    ts = F.try_to_timestamp(F.col("action_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    return (v.select(ts.alias("ts")).where(F.col("ts").isNotNull())
+            .groupBy(F.date_format("ts", "HH").alias("hour")).agg(F.count(F.lit(1)).alias("actions")))
+
+
+def distinct_visit_actions(v: DataFrame) -> DataFrame:
+    return v.select(*VISIT_COLUMNS).distinct()
+
+
+def ordered_product_ids(v: DataFrame) -> DataFrame:
+    """One row per integer product id in an order action, with its 1-based list position."""
+    rows = v.where(F.col("order_product_ids").isNotNull()).select(
+        "session_id", "action_time", F.posexplode(F.split("order_product_ids", ",", -1)).alias("i", "piece"))
+    piece = F.trim("piece")
+    return (rows.where(piece.rlike("^[+-]?[0-9]+$") & piece.try_cast("bigint").isNotNull())
+            .select("session_id", "action_time", (F.col("i") + 1).cast("int").alias("position"),
+                    piece.try_cast("bigint").alias("product_id")))
+
+
+def products_grouped_by_initial(p: DataFrame) -> DataFrame:
+    """Product ids grouped by the first character of the name (at most the product count per group)."""
+    return (p.groupBy(F.substring("product_name", 1, 1).alias("initial"))
+            .agg(F.sort_array(F.collect_list("product_id")).alias("product_ids")))
+
+
+PREFIX_FUNCTION_SQL = (
+    "CREATE OR REPLACE TEMPORARY FUNCTION prefix_name(name STRING) RETURNS STRING "
+    "RETURN concat('Name: ', name)"
+)
+
+
+def register_prefix_name(spark: SparkSession) -> None:
+    """Register ``prefix_name(x)`` = ``'Name: ' || x`` as a SQL function (runs in the JVM)."""
+    spark.sql(PREFIX_FUNCTION_SQL)
+
+
+def prefixed_product_names(spark: SparkSession, p: DataFrame) -> DataFrame:
+    register_prefix_name(spark)
+    return spark.sql("SELECT product_id, prefix_name(product_name) AS label FROM {products}", products=p)
+
+
+def sample_with_replacement(v: DataFrame, copies: float = 2.0, seed: int = 7) -> DataFrame:
+    """Poisson sample: each row appears k times with mean ``copies``; reproducible by seed."""
+    return v.select(*VISIT_COLUMNS).sample(withReplacement=True, fraction=copies, seed=seed)
+
+
+def _normalize_batches(batches):
+    import re
+
+    import pandas as pd
+
+    spaces = re.compile(r"\s+")
+    for pdf in batches:
+        raw = pdf["search_keyword"]
+        norm = raw.map(lambda s: None if s is None else spaces.sub(" ", s.strip()).lower())
+        norm = norm.where(norm != "null", None)
+        yield pd.DataFrame({"session_id": pdf["session_id"], "action_time": pdf["action_time"],
+                            "raw": raw, "normalized": norm})
+
+
+def normalized_search_keywords(v: DataFrame) -> DataFrame:
+    """Keywords normalized by a batch function: trimmed, inner white space collapsed, lower-cased.
+
+    The text ``null`` in any case becomes null.  The function runs once per
+    Arrow batch, compiling its pattern once per batch iterator.
+    """
+    kw = v.where(F.col("search_keyword").isNotNull()).select("session_id", "action_time", "search_keyword")
+    return kw.mapInPandas(_normalize_batches, "session_id string, action_time string, raw string, normalized string")
+
+
+def partition_skew_profile(v: DataFrame, shards: int = 8) -> DataFrame:
+    """Rows and largest clicked product per shard (``city_id mod shards``), to show skew."""
+    return (v.groupBy(F.pmod("city_id", F.lit(shards)).alias("shard"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.coalesce(F.max(F.when(F.col("click_product_id") > -1, F.col("click_product_id"))),
+                            F.lit(-1)).cast("bigint").alias("max_product")))
+
+
+# ---------------------------------------------------------------- jobs over a table folder
+
+def product_click_star_join_query(spark: SparkSession, base: str) -> DataFrame:
+    return product_click_star_join(visits(spark, base), products(spark, base), cities(spark, base))
+
+
+def product_clicks_with_zero_query(spark: SparkSession, base: str) -> DataFrame:
+    return product_clicks_with_zero(visits(spark, base), products(spark, base))
+
+
+def search_keyword_counts_query(spark: SparkSession, base: str) -> DataFrame:
+    return search_keyword_counts(visits(spark, base))
+
+
+def frequent_keywords_query(spark: SparkSession, base: str) -> DataFrame:
+    return frequent_keywords(visits(spark, base))
+
+
+def visits_by_hour_of_day_query(spark: SparkSession, base: str) -> DataFrame:
+    return visits_by_hour_of_day(visits(spark, base))
+
+
+def distinct_visit_actions_query(spark: SparkSession, base: str) -> DataFrame:
+    return distinct_visit_actions(visits(spark, base))
+
+
+def ordered_product_ids_query(spark: SparkSession, base: str) -> DataFrame:
+    return ordered_product_ids(visits(spark, base))
+
+
+def products_grouped_by_initial_query(spark: SparkSession, base: str) -> DataFrame:
+    return products_grouped_by_initial(products(spark, base))
+
+
+def prefixed_product_names_query(spark: SparkSession, base: str) -> DataFrame:
+    return prefixed_product_names(spark, products(spark, base))
+
+
+def visit_sample_with_replacement_query(spark: SparkSession, base: str) -> DataFrame:
+    return sample_with_replacement(visits(spark, base))
+
+
+def normalized_search_keywords_query(spark: SparkSession, base: str) -> DataFrame:
+    return normalized_search_keywords(visits(spark, base))
+
+
+def partition_skew_profile_query(spark: SparkSession, base: str) -> DataFrame:
+    return partition_skew_profile(visits(spark, base))
