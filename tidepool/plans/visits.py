@@ -320,3 +320,73 @@ def normalized_search_keywords_query(spark: SparkSession, base: str) -> DataFram
 
 def partition_skew_profile_query(spark: SparkSession, base: str) -> DataFrame:
     return partition_skew_profile(visits(spark, base))
+
+
+# ---------------------------------------------------------------- the same answers in plain SQL (tables as views)
+
+PRODUCT_CLICK_STAR_JOIN_SQL = """
+SELECT v.user_id, v.session_id, v.action_time, v.click_product_id, p.product_name, v.city_id, c.city_name, c.area
+FROM visit_actions v
+JOIN product_info p ON v.click_product_id = p.product_id
+JOIN city_info c ON v.city_id = c.city_id
+WHERE v.click_product_id > -1
+"""
+
+PRODUCT_CLICKS_WITH_ZERO_SQL = """
+SELECT p.product_id, p.product_name, count(v.click_product_id) AS clicks
+FROM product_info p LEFT JOIN visit_actions v ON v.click_product_id = p.product_id AND v.click_product_id > -1
+GROUP BY p.product_id, p.product_name
+"""
+
+SEARCH_KEYWORD_COUNTS_SQL = """
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(string_split(rtrim(search_keyword, ' '), ' ')) AS word
+  FROM visit_actions
+  WHERE search_keyword IS NOT NULL AND search_keyword <> 'null' AND NOT regexp_full_match(search_keyword, ' +'))
+GROUP BY word
+"""
+
+FREQUENT_KEYWORDS_SQL = """
+SELECT search_keyword, count(*) AS uses FROM visit_actions
+WHERE search_keyword IS NOT NULL AND search_keyword <> 'null'
+GROUP BY search_keyword HAVING count(*) >= 2
+"""
+
+VISITS_BY_HOUR_OF_DAY_SQL = """
+SELECT strftime(ts, '%H') AS hour, count(*) AS actions
+FROM (SELECT try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS ts FROM visit_actions)
+WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_VISIT_ACTIONS_SQL = "SELECT DISTINCT * FROM visit_actions"
+
+ORDERED_PRODUCT_IDS_SQL = """
+SELECT session_id, action_time, CAST(i AS INTEGER) AS position, CAST(trim(piece) AS BIGINT) AS product_id
+FROM (SELECT session_id, action_time,
+             unnest(string_split(order_product_ids, ',')) AS piece,
+             unnest(generate_series(1, len(string_split(order_product_ids, ',')))) AS i
+      FROM visit_actions WHERE order_product_ids IS NOT NULL)
+WHERE regexp_full_match(trim(piece), '[+-]?[0-9]+') AND try_cast(trim(piece) AS BIGINT) IS NOT NULL
+"""
+
+PRODUCTS_GROUPED_BY_INITIAL_SQL = """
+SELECT substring(product_name, 1, 1) AS initial, list(product_id ORDER BY product_id) AS product_ids
+FROM product_info GROUP BY 1
+"""
+
+PREFIXED_PRODUCT_NAMES_SQL = "SELECT product_id, 'Name: ' || product_name AS label FROM product_info"
+
+PARTITION_SKEW_PROFILE_SQL = """
+SELECT city_id % 8 AS shard, count(*) AS rows,
+       coalesce(max(CASE WHEN click_product_id > -1 THEN click_product_id END), -1) AS max_product
+FROM visit_actions GROUP BY 1
+"""
+
+NORMALIZED_SEARCH_KEYWORDS_SQL = """
+SELECT session_id, action_time, search_keyword AS raw,
+       CASE WHEN lower(regexp_replace(trim(search_keyword, ' ' || chr(9) || chr(10) || chr(13)), '\\s+', ' ', 'g')) = 'null'
+            THEN NULL
+            ELSE lower(regexp_replace(trim(search_keyword, ' ' || chr(9) || chr(10) || chr(13)), '\\s+', ' ', 'g')) END
+         AS normalized
+FROM visit_actions WHERE search_keyword IS NOT NULL
+"""
