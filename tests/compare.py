@@ -34,9 +34,9 @@ def norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 

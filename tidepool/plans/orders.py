@@ -422,3 +422,158 @@ def user_order_wide_rows_query(spark: SparkSession, base: str) -> DataFrame:
 
 def order_json_relay_query(spark: SparkSession, base: str) -> DataFrame:
     return order_json_messages(orders(spark, base))
+
+
+# ---------------------------------------------------------------- the same answers in plain SQL (tables as views)
+
+ORDER_WINDOW_LISTS_SQL = """
+SELECT user_id, ws + INTERVAL 5 SECOND AS window_end, count(*) AS orders, list(order_id ORDER BY arrival_seq) AS order_ids
+FROM (SELECT *, make_timestamp(CAST(floor(epoch_us(arrival_ts) / 5000000) AS BIGINT) * 5000000) AS ws FROM order_events)
+GROUP BY user_id, ws
+"""
+
+ORDER_ARRIVAL_WINDOWS_SQL = """
+SELECT user_id, ws AS window_start, count(*) AS orders, sum(money) AS money_sum
+FROM (SELECT *, make_timestamp(CAST(floor(epoch_us(arrival_ts) / 5000000) AS BIGINT) * 5000000) AS ws FROM order_events)
+GROUP BY user_id, ws
+"""
+
+# Rows with their 5 s event-time window and the largest event time of all
+# earlier arrival seconds (batches).
+_LATENESS_CTE_SQL = """
+r AS (SELECT *, epoch_ms(event_time) AS t, date_trunc('second', arrival_ts) AS batch,
+             epoch_ms(CAST(floor(event_time / 5000) AS BIGINT) * 5000) AS ws
+      FROM order_events),
+b AS (SELECT batch, max(t) AS bmax FROM r GROUP BY batch),
+h AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw FROM b),
+x AS (SELECT r.*, h.hw, r.ws + INTERVAL 5 SECOND AS we FROM r JOIN h USING (batch))
+"""
+
+ORDER_EVENT_TIME_WINDOWS_SQL = f"""
+WITH {_LATENESS_CTE_SQL}
+SELECT user_id, ws AS window_start, we AS window_end, count(*) AS orders, sum(money) AS money_sum,
+       max(money) AS money_max, min(money) AS money_min
+FROM x WHERE hw IS NULL OR hw < we + INTERVAL 3 SECOND
+GROUP BY user_id, ws, we
+"""
+
+ORDER_ALLOWED_LATENESS_SQL = f"""
+WITH {_LATENESS_CTE_SQL}
+SELECT user_id, ws AS window_start, we AS window_end, count(*) AS orders, sum(money) AS money_sum
+FROM x WHERE hw IS NULL OR hw < we + INTERVAL 6 SECOND
+GROUP BY user_id, ws, we
+"""
+
+LATE_ORDER_ROWS_SQL = f"""
+WITH {_LATENESS_CTE_SQL}
+SELECT arrival_seq, user_id, we AS window_end,
+       CASE WHEN hw IS NULL OR hw < we + INTERVAL 3 SECOND THEN 'on_time'
+            WHEN hw < we + INTERVAL 6 SECOND THEN 'correction' ELSE 'too_late' END AS status
+FROM x
+"""
+
+ORDER_SESSIONS_SQL = """
+WITH r AS (SELECT *, epoch_ms(event_time) AS t FROM order_events),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 10 SECOND THEN 1 ELSE 0 END AS starts
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY t, arrival_seq)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY t, arrival_seq ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(t) AS session_start, max(t) + INTERVAL 10 SECOND AS session_end, count(*) AS orders,
+       sum(money) AS money_sum
+FROM s GROUP BY user_id, sid
+"""
+
+ORDER_COUNT_WINDOWS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY arrival_seq) AS rn FROM order_events)
+SELECT user_id, (rn - 1) // 5 + 1 AS window_no, max(arrival_seq) AS last_seq, sum(money) AS money_sum
+FROM r GROUP BY user_id, (rn - 1) // 5 + 1 HAVING count(*) = 5
+"""
+
+ORDER_SLIDING_COUNT_WINDOWS_SQL = """
+WITH r AS (SELECT *, row_number() OVER w AS rn,
+                  sum(money) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s
+           FROM order_events WINDOW w AS (PARTITION BY user_id ORDER BY arrival_seq))
+SELECT user_id, arrival_seq AS emit_seq, CAST(least(rn, 5) AS INTEGER) AS rows_in_window, s AS money_sum
+FROM r WHERE rn % 3 = 0
+"""
+
+RUNNING_MAX_ORDER_SQL = """
+SELECT arrival_seq, order_id, user_id, money, event_time, arrival_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY money DESC, arrival_seq) AS rn
+  FROM order_events WHERE money IS NOT NULL)
+WHERE rn = 1
+"""
+
+RUNNING_MAX_MONEY_PER_ROW_SQL = """
+SELECT arrival_seq, user_id, money,
+       max(money) OVER (PARTITION BY user_id ORDER BY arrival_seq ROWS UNBOUNDED PRECEDING) AS max_so_far
+FROM order_events
+"""
+
+INTEGER_MEAN_ORDER_MONEY_SQL = """
+SELECT user_id, sum(money) AS total, count(money) AS n,
+       sign(sum(money)) * (abs(sum(money)) // count(money)) AS mean_money
+FROM order_events WHERE money IS NOT NULL GROUP BY user_id
+"""
+
+SEEDED_SHARD_FOLD_SQL = """
+SELECT CAST(10 + sum(10 + coalesce(s, 0)) AS BIGINT) AS total
+FROM range(4) r(shard)
+LEFT JOIN (SELECT arrival_seq % 4 AS shard, sum(money) AS s FROM order_events GROUP BY 1) USING (shard)
+"""
+
+SUM_OF_SHARD_MAXIMA_SQL = """
+SELECT user_id, CAST(sum(m) AS BIGINT) AS total FROM (
+  SELECT user_id, arrival_seq % 4 AS shard, greatest(0, coalesce(max(money), 0)) AS m
+  FROM order_events GROUP BY 1, 2)
+GROUP BY user_id
+"""
+
+SPLIT_ORDERS_BY_MONEY_PARITY_SQL = """
+SELECT arrival_seq, CASE WHEN money IS NULL THEN 'none' WHEN abs(money) % 2 = 0 THEN 'even' ELSE 'odd' END AS route
+FROM order_events
+"""
+
+LARGEST_ORDERS_SQL = """
+SELECT position, arrival_seq, order_id, user_id, money FROM (
+  SELECT *, row_number() OVER (ORDER BY money DESC, arrival_seq) AS position FROM order_events WHERE money IS NOT NULL)
+WHERE position <= 10
+"""
+
+MERGED_ORDER_ACTIVITY_SQL = """
+SELECT 'order' AS source, order_id AS id, epoch_ms(event_time) AS ts, CAST(money AS BIGINT) AS amount FROM order_events
+UNION ALL
+SELECT 'item' AS source, item_id AS id, event_ts AS ts, CAST(qty AS BIGINT) AS amount FROM order_items
+"""
+
+LATEST_MONEY_PER_USER_HASH_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS field, CAST(arg_max(money, arrival_seq) AS VARCHAR) AS value
+FROM order_events WHERE money IS NOT NULL GROUP BY user_id
+"""
+
+ORDERS_AS_DOCUMENTS_SQL = """
+SELECT order_id AS doc_id,
+       CAST(json_object('order_id', order_id, 'user_id', user_id, 'money', money, 'event_time', event_time) AS VARCHAR)
+         AS source
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY arrival_seq DESC) AS rn FROM order_events)
+WHERE rn = 1
+"""
+
+USER_ORDER_WIDE_ROWS_SQL = """
+SELECT user_id, struct_pack(order_id := order_id, money := money, event_time := event_time) AS latest
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY arrival_seq DESC) AS rn FROM order_events)
+WHERE rn = 1
+"""
+
+ORDER_JSON_RELAY_SQL = """
+SELECT arrival_seq, order_id AS msg_key,
+       CAST(json_object('order_id', order_id, 'user_id', user_id, 'money', money, 'event_time', event_time,
+                        'arrival_seq', arrival_seq) AS VARCHAR) AS value
+FROM order_events WHERE money IS NOT NULL AND money > 0
+"""
+
+ORDER_STREAM_METRICS_SQL = """
+SELECT count(*) AS rows, count_if(money IS NULL) AS null_money, count_if(money < 0) AS negative_money,
+       CAST(coalesce(sum(money), 0) AS BIGINT) AS money_sum,
+       count_if(epoch_us(arrival_ts) - event_time * 1000 > 60000000) AS late_rows
+FROM order_events
+"""

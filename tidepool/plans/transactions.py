@@ -644,3 +644,216 @@ def whole_file_texts_query(spark: SparkSession, base: str) -> DataFrame:
 
 def txn_lines_containing_query(spark: SparkSession, base: str) -> DataFrame:
     return lines_containing(txn_lines(spark, base), "CASHW")
+
+
+# ---------------------------------------------------------------- the same answers in plain SQL (tables as views)
+
+# Valid lines (43 trimmed fields, card and country digits, parseable time) and
+# the de-duplicated flow transactions ``t`` with typed helper columns.
+TXN_CTE_SQL = """
+lines_split AS (
+  SELECT file_name, line_no, list_transform(string_split(line, '|'), lambda x: trim(x)) AS f FROM txn_lines
+),
+valid_lines AS (
+  SELECT file_name, line_no, f, try_strptime(f[1], '%Y%m%d %H:%M:%S.%g') AS txn_ts
+  FROM lines_split
+  WHERE len(f) = 43 AND regexp_full_match(f[26] || f[28], '[0-9]+')
+    AND try_strptime(f[1], '%Y%m%d %H:%M:%S.%g') IS NOT NULL
+),
+flow_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY f[26], f[1], f[30] ORDER BY file_name, line_no) AS rn
+    FROM valid_lines WHERE starts_with(file_name, 'flow/'))
+  WHERE rn = 1
+),
+t AS (
+  SELECT f[26] AS SD_PAN, f[1] AS DD_DATE, f[30] AS SD_TRACE_NBR, txn_ts, epoch_ms(txn_ts) // 1000 AS secs,
+         f[32] AS cat, f[28] AS country, f[12] AS currency, f[15] AS merchant, f[29] AS mcc, f[38] AS cityno,
+         f[4] AS amt1,
+         CASE WHEN f[6] = '' THEN CAST(0 AS DECIMAL(18,2)) ELSE TRY_CAST(f[6] AS DECIMAL(18,2)) END AS amt,
+         CASE WHEN f[32] = 'PU' THEN
+           CASE WHEN f[6] = '' THEN CAST(0 AS DECIMAL(18,2)) ELSE TRY_CAST(f[6] AS DECIMAL(18,2)) END END AS p
+  FROM flow_first
+)
+"""
+
+_TIME_FRAME = "PARTITION BY SD_PAN ORDER BY secs RANGE BETWEEN {h} PRECEDING AND 1 PRECEDING"
+_ROW_FRAME = "PARTITION BY SD_PAN ORDER BY txn_ts, SD_TRACE_NBR ROWS BETWEEN {n} PRECEDING AND {end}"
+_HORIZONS_SQL = [(3600, "1h"), (43200, "12h"), (86400, "1d"), (604800, "7d"), (1296000, "15d"), (2592000, "30d")]
+
+CARD_TRAILING_AMOUNT_FEATURES_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+""" + ",\n".join(
+    f"  sum(p) OVER ({_TIME_FRAME.format(h=h)}) AS purchase_sum_{lbl}, "
+    f"count(p) OVER ({_TIME_FRAME.format(h=h)}) AS purchase_count_{lbl}, "
+    f"max(p) OVER ({_TIME_FRAME.format(h=h)}) AS purchase_max_{lbl}"
+    for h, lbl in _HORIZONS_SQL) + "\nFROM t"
+
+CARD_TRAILING_ROW_FEATURES_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+""" + ",\n".join(
+    f"  max(CAST(p AS DOUBLE)) OVER ({_ROW_FRAME.format(n=n, end='1 PRECEDING')}) AS purchase_max_{n}t, "
+    f"avg(CAST(p AS DOUBLE)) OVER ({_ROW_FRAME.format(n=n, end='1 PRECEDING')}) AS purchase_avg_{n}t, "
+    f"stddev_pop(CAST(p AS DOUBLE)) OVER ({_ROW_FRAME.format(n=n, end='1 PRECEDING')}) AS purchase_std_{n}t"
+    for n in (1, 7, 15, 30)) + "\nFROM t"
+
+PREVIOUS_TRANSACTION_FEATURES_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+       secs - lag(secs) OVER w AS gap_seconds,
+       lag(country) OVER w AS prev_country,
+       country <> lag(country) OVER w AS country_changed,
+       (country = '156') = (lag(country) OVER w = '156') AS same_home_abroad
+FROM t WINDOW w AS (PARTITION BY SD_PAN ORDER BY txn_ts, SD_TRACE_NBR)
+"""
+
+CARD_ACTIVE_HOURS_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+       min(strftime(txn_ts, '%H:%M:%S')) OVER w AS earliest_time,
+       max(strftime(txn_ts, '%H:%M:%S')) OVER w AS latest_time
+FROM t WINDOW w AS ({_TIME_FRAME.format(h=2592000)})
+"""
+
+AMOUNT_DEVIATION_FEATURES_SQL = f"""
+WITH {TXN_CTE_SQL},
+s AS (SELECT *, CAST(amt AS DOUBLE) AS a,
+             max(CAST(p AS DOUBLE)) OVER w AS mx, avg(CAST(p AS DOUBLE)) OVER w AS mu,
+             stddev_pop(CAST(p AS DOUBLE)) OVER w AS sd
+      FROM t WINDOW w AS ({_ROW_FRAME.format(n=30, end='1 PRECEDING')}))
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+       CASE WHEN mx IS NULL OR abs(mx) < 1e-9 THEN NULL ELSE a / mx END AS amt_to_max,
+       CASE WHEN mu IS NULL OR abs(mu) < 1e-9 THEN NULL ELSE a / mu END AS amt_to_mean,
+       CASE WHEN sd IS NULL OR abs(sd) < 1e-9 OR mu IS NULL THEN NULL ELSE (a - mu) / sd END AS amt_zscore
+FROM s
+"""
+
+CARD_TREND_RATIOS_SQL = f"""
+WITH {TXN_CTE_SQL},
+s AS (SELECT *,
+        avg(CAST(p AS DOUBLE)) OVER ({_TIME_FRAME.format(h=86400)}) AS d1,
+        avg(CAST(p AS DOUBLE)) OVER ({_TIME_FRAME.format(h=604800)}) AS d7,
+        avg(CAST(p AS DOUBLE)) OVER ({_TIME_FRAME.format(h=1296000)}) AS d15,
+        avg(CAST(p AS DOUBLE)) OVER ({_ROW_FRAME.format(n=1, end='1 PRECEDING')}) AS t1,
+        avg(CAST(p AS DOUBLE)) OVER ({_ROW_FRAME.format(n=7, end='1 PRECEDING')}) AS t7,
+        avg(CAST(p AS DOUBLE)) OVER ({_ROW_FRAME.format(n=15, end='1 PRECEDING')}) AS t15
+      FROM t)
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+       CASE WHEN d1 IS NULL OR d7 IS NULL OR abs(d7) < 1e-9 THEN NULL ELSE d1 / d7 END AS ratio_1d_7d,
+       CASE WHEN d7 IS NULL OR d15 IS NULL OR abs(d15) < 1e-9 THEN NULL ELSE d7 / d15 END AS ratio_7d_15d,
+       CASE WHEN t1 IS NULL OR t7 IS NULL OR abs(t7) < 1e-9 THEN NULL ELSE t1 / t7 END AS ratio_1t_7t,
+       CASE WHEN t7 IS NULL OR t15 IS NULL OR abs(t15) < 1e-9 THEN NULL ELSE t7 / t15 END AS ratio_7t_15t
+FROM s
+"""
+
+
+def _same_as_last_sql(frame: str) -> str:
+    items = f"list_sort(list(struct_pack(ts := txn_ts, tr := SD_TRACE_NBR, m := m)) OVER ({frame}))"
+    last = f"list_filter({items}, lambda x: x.m IS NOT NULL)[-1].m"
+    return (f"CAST(CASE WHEN {last} IS NULL THEN 0 "
+            f"ELSE len(list_filter({items}, lambda x: x.m = {last})) END AS INTEGER)")
+
+
+SAME_MERCHANT_COUNTS_SQL = f"""
+WITH {TXN_CTE_SQL},
+tm AS (SELECT *, CASE WHEN merchant <> '' THEN merchant END AS m FROM t)
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+""" + ",\n".join(
+    [f"  {_same_as_last_sql(_ROW_FRAME.format(n=n, end='CURRENT ROW'))} AS same_merchant_{n}t" for n in (1, 7, 15, 30)]
+    + [f"  {_same_as_last_sql(_TIME_FRAME.format(h=d * 86400))} AS same_merchant_{d}d" for d in (1, 7, 30)]
+) + "\nFROM tm"
+
+CARD_MERCHANT_HOURLY_BUCKETS_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT SD_PAN, merchant AS SD_RETL_ID, date_trunc('hour', txn_ts) AS hour_start,
+       max(CASE WHEN cat = 'PU' THEN amt END) AS purchase_max,
+       count(CASE WHEN cat = 'PU' THEN amt END) AS purchase_count,
+       sum(CASE WHEN cat = 'PU' THEN amt END) AS purchase_sum,
+       max(CASE WHEN cat = 'CA' THEN amt END) AS cash_max,
+       count(CASE WHEN cat = 'CA' THEN amt END) AS cash_count,
+       sum(CASE WHEN cat = 'CA' THEN amt END) AS cash_sum
+FROM t GROUP BY 1, 2, 3
+"""
+
+CARD_MERCHANT_DAILY_PAIRS_SQL = f"""
+WITH {TXN_CTE_SQL},
+d AS (SELECT SD_PAN, merchant AS SD_RETL_ID, CAST(txn_ts AS DATE) AS txn_date, sum(p) AS s, count(p) AS n
+      FROM t WHERE p IS NOT NULL GROUP BY 1, 2, 3),
+e AS (SELECT *, date_diff('day', DATE '1970-01-01', txn_date) AS dn FROM d)
+SELECT SD_PAN, SD_RETL_ID, txn_date,
+       sum(s) OVER (PARTITION BY SD_PAN, SD_RETL_ID ORDER BY dn RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS sum_7d,
+       sum(n) OVER (PARTITION BY SD_PAN, SD_RETL_ID ORDER BY dn RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS count_7d,
+       sum(s) OVER (PARTITION BY SD_PAN, SD_RETL_ID ORDER BY dn RANGE BETWEEN 14 PRECEDING AND CURRENT ROW) AS sum_15d,
+       sum(n) OVER (PARTITION BY SD_PAN, SD_RETL_ID ORDER BY dn RANGE BETWEEN 14 PRECEDING AND CURRENT ROW) AS count_15d
+FROM e
+"""
+
+CONDITIONAL_AMOUNT_MEASURES_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT SD_PAN, DD_DATE, SD_TRACE_NBR,
+  CASE WHEN cat = 'CA' THEN amt END AS cash_amt,
+  CASE WHEN cat = 'PU' THEN amt END AS consume_amt,
+  CASE WHEN cat = 'PU' AND country = '156' THEN amt END AS china_amt,
+  CASE WHEN cat = 'PU' AND country <> '156' THEN amt END AS abroad_amt,
+  CASE WHEN cat = 'PU' AND country IN ('840', '372', '250') THEN amt END AS high_risk_country_a_amt,
+  CASE WHEN cat = 'PU' AND country <> '156' AND mcc IN ('5735', '4121') THEN amt END AS high_risk_mcc_a_amt,
+  CASE WHEN cat = 'PU' AND country IN ('076', '484', '356', '428', '124', '528') THEN amt END AS high_risk_country_c_amt,
+  CASE WHEN cat = 'PU' AND country <> '156' AND mcc IN ('4816', '5047', '5968', '0780', '5967', '5816') THEN amt END
+    AS high_risk_mcc_c_amt,
+  CASE WHEN cat = 'PU' AND currency = '156' THEN amt END AS rmb_amt,
+  CASE WHEN cat = 'PU' AND country <> '156' THEN amt END AS no_rmb_amt
+FROM t
+"""
+
+REPORTED_CARDS_SEEN_IN_FLOW_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT f[26] AS SD_PAN FROM valid_lines WHERE starts_with(file_name, 'black/')
+INTERSECT
+SELECT f[26] FROM valid_lines WHERE starts_with(file_name, 'flow/')
+"""
+
+FLOW_ROWS_NOT_REPORTED_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT v.file_name, v.line_no, v.f[26] AS SD_PAN, v.f[1] AS DD_DATE, v.f[30] AS SD_TRACE_NBR
+FROM valid_lines v
+WHERE starts_with(v.file_name, 'flow/') AND NOT EXISTS (
+  SELECT 1 FROM valid_lines b
+  WHERE starts_with(b.file_name, 'black/') AND b.f[26] = v.f[26] AND b.f[1] = v.f[1] AND b.f[30] = v.f[30])
+"""
+
+WHOLE_FILE_TEXTS_SQL = """
+SELECT file_name, string_agg(line, chr(10) ORDER BY line_no) AS content, count(*) AS n_lines
+FROM txn_lines GROUP BY file_name
+"""
+
+TXN_LINES_CONTAINING_SQL = "SELECT file_name, line_no FROM txn_lines WHERE contains(line, 'CASHW')"
+
+MERCHANT_CLASS_CODES_SQL = f"""
+WITH {TXN_CTE_SQL},
+cl AS (SELECT line_no, trim(line) AS t FROM mcc_lines WHERE contains(trim(line), '=') AND NOT starts_with(trim(line), '#')),
+numbered AS (SELECT t, row_number() OVER (ORDER BY line_no) - 1 AS idx FROM cl),
+codes AS (SELECT trim(c) AS code, idx FROM (SELECT unnest(string_split(substr(t, instr(t, '=') + 1), ',')) AS c, idx
+                                        FROM numbered) WHERE trim(c) <> ''),
+cls AS (SELECT code, max(idx) AS idx FROM codes GROUP BY code),
+seen AS (SELECT DISTINCT f[29] AS code FROM valid_lines WHERE starts_with(file_name, 'flow/'))
+SELECT s.code, CAST(coalesce(c.idx, (SELECT count(*) FROM cl)) AS INTEGER) AS class_index
+FROM seen s LEFT JOIN cls c USING (code)
+"""
+
+DEDUPE_FRAUD_REPORTS_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT f[26] AS SD_PAN, f[1] AS DD_DATE, f[30] AS SD_TRACE_NBR, f[32] AS SD_TRAN_CDE_CAT, f[6] AS MD_TRAN_AMT3,
+       f[15] AS SD_RETL_ID, txn_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY f[26], f[1], f[30] ORDER BY file_name, line_no) AS rn
+      FROM valid_lines WHERE starts_with(file_name, 'black/'))
+WHERE rn = 1
+"""
+
+INGEST_CARD_TRANSACTIONS_SQL = f"""
+WITH {TXN_CTE_SQL}
+SELECT """ + ", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(TXN_COLUMNS)) + """,
+       txn_ts, CAST(txn_ts AS DATE) AS LOCAL_DATE, strftime(txn_ts, '%H:%M:%S') AS LOCAL_TIME
+FROM valid_lines WHERE starts_with(file_name, 'flow/')
+"""
