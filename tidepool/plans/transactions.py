@@ -186,14 +186,33 @@ def _prev_rows(n: int) -> Window:
     return card_rows().rowsBetween(-n, -1)
 
 
+def _upto(offset: int) -> Window:
+    """The card's rows with whole seconds up to ``s0 + offset`` (a running frame)."""
+    return card_secs().rangeBetween(Window.unboundedPreceding, offset)
+
+
+def trailing_sum_count(value: Column, h: int) -> tuple[Column, Column]:
+    """Sum and count of non-null ``value`` over ``[s0 - h, s0 - 1]``.
+
+    Both are differences of two running totals (up to ``s0 - 1`` and up to
+    ``s0 - h - 1``).  Spark keeps running frames incrementally, so the cost is
+    linear in a card's history however long the horizon; the sum is exact for
+    decimals and null when the frame holds no value.
+    """
+    n = F.count(value).over(_upto(-1)) - F.count(value).over(_upto(-h - 1))
+    total = (F.coalesce(F.sum(value).over(_upto(-1)), F.lit(0))
+             - F.coalesce(F.sum(value).over(_upto(-h - 1)), F.lit(0)))
+    return F.when(n > 0, total), n
+
+
 def trailing_amount_columns() -> list[Column]:
     p = F.col("purchase")
     cols = []
     for h, label in TIME_HORIZONS:
-        w = _before(h)
-        cols += [F.sum(p).over(w).alias(f"purchase_sum_{label}"),
-                 F.count(p).over(w).alias(f"purchase_count_{label}"),
-                 F.max(p).over(w).alias(f"purchase_max_{label}")]
+        total, n = trailing_sum_count(p, h)
+        cols += [total.cast("decimal(28,2)").alias(f"purchase_sum_{label}"),
+                 n.alias(f"purchase_count_{label}"),
+                 F.max(p).over(_before(h)).alias(f"purchase_max_{label}")]
     return cols
 
 
@@ -219,23 +238,76 @@ def previous_event_columns() -> list[Column]:
             ((c == HOME) == (prev_c == HOME)).alias("same_home_abroad")]
 
 
-def _same_as_last(values: Column) -> Column:
-    """How many entries equal the last non-null entry; 0 if there is none."""
-    present = F.filter(values, lambda x: x.isNotNull())
-    last = F.try_element_at(present, F.lit(-1))
-    return F.when(last.isNull(), F.lit(0)).otherwise(F.size(F.filter(values, lambda x: x == last))).cast("int")
-
+def with_same_value_rows(df: DataFrame, col: str, prefix: str, row_sizes=ROW_SIZES) -> DataFrame:
+    """Add same-value counts over row frames: the ``n`` previous rows plus the current one.
 
-def same_value_columns(col: str, prefix: str) -> list[Column]:
-    """Same-value counts over row frames (previous n plus current) and time frames (before now)."""
+    A frame's last non-null value is the first non-null of ``lag(v, 0..n)``;
+    the count adds up which of those equal it.  Frames are at most 31 rows, so
+    this is one set of ``lag`` columns and plain expressions over them, each
+    computed once.
+    """
+    w = card_rows()
+    width = max(row_sizes)
+    lag_names = [f"_{prefix}_l{k}" for k in range(width + 1)]
+    df = df.withColumns({name: (F.col(col) if k == 0 else F.lag(col, k).over(w)) for k, name in enumerate(lag_names)})
+    df = df.withColumns({f"_{prefix}_last{n}": F.coalesce(*[F.col(x) for x in lag_names[:n + 1]]) for n in row_sizes})
+    counts = {}
+    for n in row_sizes:
+        last = F.col(f"_{prefix}_last{n}")
+        hits = sum(F.coalesce(F.col(x) == last, F.lit(False)).cast("int") for x in lag_names[:n + 1])
+        counts[f"{prefix}_{n}t"] = F.when(last.isNull(), F.lit(0)).otherwise(hits).cast("int")
+    return df.withColumns(counts).drop(*lag_names, *[f"_{prefix}_last{n}" for n in row_sizes])
+
+
+def same_value_time_counts(txn: DataFrame, values: dict[str, str], days=SAME_VALUE_DAYS) -> DataFrame:
+    """Same-value counts over time frames, for several value columns at once.
+
+    For each ``prefix -> column`` and each ``d`` in ``days``: among the card's
+    rows with whole seconds in ``[s0 - d days, s0 - 1]``, how many share the
+    frame's last non-null value (0 when the frame holds none).
+
+    The last value is the newest non-null value before the current second (a
+    running maximum of ``(time, trace, value)``); it lies in the frame if its
+    second is not before the frame's start.  The count is a difference of
+    running counts per (card, value), read at the frame's two ends by probe
+    rows sorted into the same partition.  Every step is a linear pass, so
+    long horizons and busy cards cost no per-row frame lists.
+    """
+    base = txn.select(*KEY, "secs", "txn_ts", *[F.col(c).cast("string").alias(f"v_{p}") for p, c in values.items()])
+    for p in values:
+        v = F.col(f"v_{p}")
+        base = base.withColumn(f"q_{p}", F.max(F.when(v.isNotNull(), F.struct(
+            "txn_ts", "SD_TRACE_NBR", v.alias("v"), "secs"))).over(_upto(-1)))
+    probe_type = "struct<SD_PAN:string,DD_DATE:string,SD_TRACE_NBR:string,tag:string>"
+    parts = []
+    for p in values:
+        edges = [F.struct(F.lit(f"{p}|hi").alias("tag"), (F.col("secs") - 1).alias("at"))] + [
+            F.struct(F.lit(f"{p}|{d}").alias("tag"), (F.col("secs") - d * DAY - 1).alias("at")) for d in days]
+        parts.append(base.where(F.col(f"q_{p}").isNotNull()).select(
+            "SD_PAN", F.lit(p).alias("series"), F.col(f"q_{p}.v").alias("v"), F.explode(F.array(*edges)).alias("e"), *KEY)
+            .select("SD_PAN", "series", "v", F.col("e.at").alias("at"), F.lit(1).alias("kind"),
+                    F.struct(*KEY, F.col("e.tag").alias("tag")).alias("probe")))
+        parts.append(base.where(F.col(f"v_{p}").isNotNull()).select(
+            "SD_PAN", F.lit(p).alias("series"), F.col(f"v_{p}").alias("v"), F.col("secs").alias("at"),
+            F.lit(0).alias("kind"), F.lit(None).cast(probe_type).alias("probe")))
+    union = parts[0]
+    for df in parts[1:]:
+        union = union.unionByName(df)
+    running = (Window.partitionBy("SD_PAN", "series", "v").orderBy("at", "kind")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    counted = (union.withColumn("n", F.sum(1 - F.col("kind")).over(running)).where(F.col("kind") == 1)
+               .select(*[F.col(f"probe.{k}").alias(k) for k in KEY], F.col("probe.tag").alias("tag"), "n"))
+    tags = [f"{p}|{e}" for p in values for e in ["hi", *days]]
+    per_txn = counted.groupBy(*KEY).agg(*[F.max(F.when(F.col("tag") == t, F.col("n"))).alias(t) for t in tags])
+    joined = base.join(per_txn, KEY, "left")
     out = []
-    for n in ROW_SIZES:
-        vals = F.collect_list(F.struct(F.col(col).alias("v"))).over(card_rows().rowsBetween(-n, 0))
-        out.append(_same_as_last(F.transform(vals, lambda x: x["v"])).alias(f"{prefix}_{n}t"))
-    for d in SAME_VALUE_DAYS:
-        frame = F.collect_list(F.struct("txn_ts", "SD_TRACE_NBR", F.col(col).alias("v"))).over(_before(d * DAY))
-        out.append(_same_as_last(F.transform(F.array_sort(frame), lambda x: x["v"])).alias(f"{prefix}_{d}d"))
-    return out
+    for p in values:
+        q = F.col(f"q_{p}")
+        for d in days:
+            inside = q.isNotNull() & (q["secs"] >= F.col("secs") - d * DAY)
+            out.append(F.when(inside, F.col(f"`{p}|hi`") - F.col(f"`{p}|{d}`")).otherwise(F.lit(0))
+                       .cast("int").alias(f"{p}_{d}d"))
+    return joined.select(*KEY, *out)
 
 
 def active_hours_columns() -> list[Column]:
@@ -256,10 +328,15 @@ def deviation_columns() -> list[Column]:
             _ratio(a - mu, sd).alias("amt_zscore")]
 
 
+def _time_mean(value: Column, h: int) -> Column:
+    total, n = trailing_sum_count(value, h)
+    return total.cast("double") / n
+
+
 def trend_columns() -> list[Column]:
-    p = F.col("purchase").cast("double")
-    d = {n: F.avg(p).over(_before(n * DAY)) for n in (1, 7, 15)}
-    t = {n: F.avg(p).over(_prev_rows(n)) for n in (1, 7, 15)}
+    p = F.col("purchase")
+    d = {n: _time_mean(p, n * DAY) for n in (1, 7, 15)}
+    t = {n: F.avg(p.cast("double")).over(_prev_rows(n)) for n in (1, 7, 15)}
     return [_ratio(d[1], d[7]).alias("ratio_1d_7d"), _ratio(d[7], d[15]).alias("ratio_7d_15d"),
             _ratio(t[1], t[7]).alias("ratio_1t_7t"), _ratio(t[7], t[15]).alias("ratio_7t_15t")]
 
@@ -270,7 +347,8 @@ def previous_transaction_features(txn: DataFrame) -> DataFrame:
 
 def same_merchant_counts(txn: DataFrame) -> DataFrame:
     m = txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
-    return m.select(*KEY, *same_value_columns("_m", "same_merchant"))
+    rows = with_same_value_rows(m, "_m", "same_merchant").select(*KEY, *[f"same_merchant_{n}t" for n in ROW_SIZES])
+    return rows.join(same_value_time_counts(m, {"same_merchant": "_m"}), KEY)
 
 
 def card_active_hours(txn: DataFrame) -> DataFrame:
@@ -408,20 +486,28 @@ def card_merchant_daily_pairs(txn: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- training and scoring
 
 def per_transaction_features(txn: DataFrame) -> DataFrame:
-    """All per-transaction history features (one row per transaction), computed in one pass."""
+    """All per-transaction history features, one row per transaction.
+
+    Window features share two sorts of each card's history (by time and
+    trace, and by whole second); time-frame same-value counts are linear
+    passes joined back on the transaction key.
+    """
     t = txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID"))) \
            .withColumn("_city", F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO")))
-    cols = (active_hours_columns() + same_value_columns("purchase", "same_purchase")
-            + same_value_columns("_city", "same_city") + same_value_columns("_m", "same_merchant")
-            + previous_event_columns() + trailing_row_columns() + deviation_columns() + trend_columns()
-            + trailing_amount_columns())
+    same = {"same_purchase": "purchase", "same_city": "_city", "same_merchant": "_m"}
+    for p, col in same.items():
+        t = with_same_value_rows(t, col, p)
+    row_same = [F.col(f"{p}_{n}t") for p in same for n in ROW_SIZES]
+    cols = (active_hours_columns() + row_same + previous_event_columns() + trailing_row_columns()
+            + deviation_columns() + trend_columns() + trailing_amount_columns())
     measures = measure_columns()
     geo = []
     for m in ("china_amt", "abroad_amt", "high_risk_country_a_amt", "high_risk_mcc_a_amt"):
         v = measures[m].cast("double")
         for n in ROW_SIZES:
             geo += [F.avg(v).over(_prev_rows(n)).alias(f"{m}_avg_{n}t"), F.max(v).over(_prev_rows(n)).alias(f"{m}_max_{n}t")]
-    return t.select(*KEY, "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1", *cols, *geo)
+    out = t.select(*KEY, "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1", *cols, *geo)
+    return out.join(same_value_time_counts(t, same), KEY, "left")
 
 
 def _fill_defaults(df: DataFrame) -> DataFrame:
