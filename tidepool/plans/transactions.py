@@ -25,9 +25,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tidepool.session import read_table, run_dir
+from tidepool.session import read_back, read_table, run_dir
 
 # The 43 fields of a transaction line, in file order.
 TXN_COLUMNS = [
@@ -106,9 +107,15 @@ def ingest_card_transactions(lines: DataFrame, out_path: str, quarantine_path: s
         quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in TXN_COLUMNS]
+    + [T.StructField("txn_ts", T.TimestampType()), T.StructField("LOCAL_TIME", T.StringType()),
+       T.StructField("LOCAL_DATE", T.DateType())])
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """Read an ingested folder back in the ingest column order."""
-    return spark.read.parquet(path).select(*TXN_COLUMNS, "txn_ts", "LOCAL_DATE", "LOCAL_TIME")
+    return read_back(spark, path, INGESTED_SCHEMA).select(*TXN_COLUMNS, "txn_ts", "LOCAL_DATE", "LOCAL_TIME")
 
 
 def one_per_key(df: DataFrame, keys=KEY) -> DataFrame:
@@ -421,7 +428,8 @@ def hourly_rollup_features(txn: DataFrame) -> DataFrame:
     rolled = buckets.select("*", *cols)
     ratios = []
     for m in ("cash_amt", "consume_amt"):
-        mean = {lbl: F.col(f"{m}_sum_card_{lbl}") / F.col(f"{m}_count_card_{lbl}") for lbl in ("1d", "7d", "15d")}
+        mean = {lbl: F.col(f"{m}_sum_card_{lbl}").cast("double") / F.col(f"{m}_count_card_{lbl}")
+                for lbl in ("1d", "7d", "15d")}
         ratios += [_ratio(mean["1d"], mean["7d"]).alias(f"{m}_mean_ratio_1d_7d"),
                    _ratio(mean["7d"], mean["15d"]).alias(f"{m}_mean_ratio_7d_15d")]
     return rolled.select("*", *ratios).drop("hour_secs")
@@ -655,8 +663,10 @@ def ingest_card_transactions_query(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_fraud_reports_query(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "fraud_reports")
-    write_fraud_reports(dedupe_fraud_reports(txn_lines(spark, base)), out)
-    return spark.read.parquet(out).select(*KEY, "SD_TRAN_CDE_CAT", "MD_TRAN_AMT3", "SD_RETL_ID", "txn_ts")
+    reports = dedupe_fraud_reports(txn_lines(spark, base))
+    write_fraud_reports(reports, out)
+    schema = T.StructType(reports.schema.fields + [T.StructField("LOCAL_DATE", T.DateType())])
+    return read_back(spark, out, schema).select(*KEY, "SD_TRAN_CDE_CAT", "MD_TRAN_AMT3", "SD_RETL_ID", "txn_ts")
 
 
 def conditional_amount_measures_query(spark: SparkSession, base: str) -> DataFrame:
@@ -943,3 +953,77 @@ SELECT """ + ", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(TXN_COLUMNS))
        txn_ts, CAST(txn_ts AS DATE) AS LOCAL_DATE, strftime(txn_ts, '%H:%M:%S') AS LOCAL_TIME
 FROM valid_lines WHERE starts_with(file_name, 'flow/')
 """
+
+
+def transaction_line_quarantine_query(spark: SparkSession, base: str) -> DataFrame:
+    """Flow-file lines rejected at ingest, with file name, line number and reason."""
+    return quarantine(txn_lines(spark, base))
+
+
+def card_hourly_rollup_features_query(spark: SparkSession, base: str) -> DataFrame:
+    """Per (card, merchant, hour) measure buckets rolled over six horizons per card."""
+    return hourly_rollup_features(flow(spark, base))
+
+
+TRANSACTION_LINE_QUARANTINE_SQL = """
+WITH s AS (SELECT file_name, line_no, line, list_transform(string_split(line, '|'), lambda x: trim(x)) AS f
+           FROM txn_lines WHERE starts_with(file_name, 'flow/'))
+SELECT file_name, line_no, line,
+       CASE WHEN trim(line) = '' THEN 'blank line'
+            WHEN len(f) <> 43 THEN 'field count ' || len(f)
+            WHEN NOT regexp_full_match(f[26] || f[28], '[0-9]+') THEN 'card or country not digits'
+            ELSE 'bad DD_DATE' END AS reason
+FROM s
+WHERE NOT (len(f) = 43 AND regexp_full_match(f[26] || f[28], '[0-9]+')
+           AND try_strptime(f[1], '%Y%m%d %H:%M:%S.%g') IS NOT NULL)
+"""
+
+
+# Hourly rollups in plain SQL: measure buckets per (card, merchant, hour), then
+# frames over the card's (and the pair's) buckets of the preceding hours.
+_HOURLY_MEASURE_SQL = {
+    "cash_amt": "cat = 'CA'",
+    "consume_amt": "cat = 'PU'",
+    "china_amt": "cat = 'PU' AND country = '156'",
+    "abroad_amt": "cat = 'PU' AND country <> '156'",
+    "high_risk_country_a_amt": "cat = 'PU' AND country IN ('840', '372', '250')",
+    "high_risk_mcc_a_amt": "cat = 'PU' AND country <> '156' AND mcc IN ('5735', '4121')",
+    "rmb_amt": "cat = 'PU' AND currency = '156'",
+}
+
+
+def _hourly_rollup_sql() -> str:
+    bucket_cols = ",\n".join(
+        f"  max(CASE WHEN {rule} THEN amt END) AS {m}_max_hour, count(CASE WHEN {rule} THEN amt END) AS {m}_count_hour, "
+        f"sum(CASE WHEN {rule} THEN amt END) AS {m}_sum_hour" for m, rule in _HOURLY_MEASURE_SQL.items())
+    card = "PARTITION BY SD_PAN ORDER BY hour_secs RANGE BETWEEN {h} PRECEDING AND 1 PRECEDING"
+    pair = "PARTITION BY SD_PAN, SD_RETL_ID ORDER BY hour_secs RANGE BETWEEN {h} PRECEDING AND 1 PRECEDING"
+    rolled = []
+    for h, lbl in _HORIZONS_SQL:
+        for m in _HOURLY_MEASURE_SQL:
+            rolled += [f"max({m}_max_hour) OVER ({card.format(h=h)}) AS {m}_max_card_{lbl}",
+                       f"count({m}_count_hour) OVER ({card.format(h=h)}) AS {m}_count_card_{lbl}",
+                       f"sum({m}_sum_hour) OVER ({card.format(h=h)}) AS {m}_sum_card_{lbl}"]
+        rolled += [f"stddev_pop(consume_amt_sum_hour) OVER ({card.format(h=h)}) AS consume_amt_std_card_{lbl}",
+                   f"count(consume_amt_count_hour) OVER ({pair.format(h=h)}) AS consume_amt_count_pair_{lbl}",
+                   f"sum(consume_amt_sum_hour) OVER ({pair.format(h=h)}) AS consume_amt_sum_pair_{lbl}"]
+    ratios = []
+    for m in ("cash_amt", "consume_amt"):
+        mean = {lbl: f"(CAST({m}_sum_card_{lbl} AS DOUBLE) / {m}_count_card_{lbl})" for lbl in ("1d", "7d", "15d")}
+        for a, b in (("1d", "7d"), ("7d", "15d")):
+            ratios.append(f"CASE WHEN {mean[a]} IS NULL OR {mean[b]} IS NULL OR abs({mean[b]}) < 1e-9 THEN NULL "
+                          f"ELSE {mean[a]} / {mean[b]} END AS {m}_mean_ratio_{a}_{b}")
+    bucket_names = ", ".join(f"{m}_{k}_hour" for m in _HOURLY_MEASURE_SQL for k in ("max", "count", "sum"))
+    rolled_names = ", ".join(r.rsplit(" AS ", 1)[1] for r in rolled)
+    return f"""
+WITH {TXN_CTE_SQL},
+b AS (SELECT SD_PAN, merchant AS SD_RETL_ID, date_trunc('hour', txn_ts) AS hour_start,
+{bucket_cols}
+      FROM t GROUP BY 1, 2, 3),
+r AS (SELECT *, epoch(hour_start) AS hour_secs FROM b),
+w AS (SELECT *, {", ".join(rolled)} FROM r)
+SELECT SD_PAN, SD_RETL_ID, hour_start, {bucket_names}, {rolled_names}, {", ".join(ratios)} FROM w
+"""
+
+
+CARD_HOURLY_ROLLUP_FEATURES_SQL = _hourly_rollup_sql()

@@ -82,3 +82,13 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return ntz_to_timestamp(reader.parquet(base))
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet a job wrote, with the schema it wrote; empty if nothing was written."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
