@@ -58,26 +58,31 @@ def order_arrival_windows(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- event-time windows
 
-def _batch_high_water(df: DataFrame) -> DataFrame:
-    """Per arrival batch (arrival second), the largest event time of all earlier batches."""
-    batches = (with_event_ts(df).withColumn("batch", F.date_trunc("second", "arrival_ts"))
-               .groupBy("batch").agg(F.max("event_ts").alias("batch_max")))
-    return with_running_max(batches, [], ["batch"], time_bucket("batch", 86400),
+def arrival_second(df: DataFrame) -> DataFrame:
+    """Batch column for replays: arrival time floored to the second."""
+    return df.withColumn("batch", F.date_trunc("second", "arrival_ts"))
+
+
+def _batch_high_water(rows: DataFrame) -> DataFrame:
+    """Per batch, the largest event time of all earlier batches (batches ordered by ``batch``)."""
+    batches = rows.groupBy("batch").agg(F.max("event_ts").alias("batch_max"))
+    order_bucket = (time_bucket("batch", 86400) if dict(batches.dtypes)["batch"] == "timestamp"
+                    else seq_bucket("batch"))
+    return with_running_max(batches, [], ["batch"], order_bucket,
                             "batch_max", "high_water", inclusive=False).select("batch", "high_water")
 
 
 def classify_lateness(df: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS,
-                      lateness_s: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
+                      lateness_s: int = ALLOWED_LATENESS_SECONDS, batches=arrival_second) -> DataFrame:
     """Tag every row ``on_time``, ``correction`` or ``too_late`` for its 5 s event-time window.
 
     ``H`` is the largest event time seen in earlier batches (global).  A row
     whose window ends at ``E`` is on time if ``H < E + delay``, a correction if
-    ``H < E + delay + lateness``, and too late otherwise.
+    ``H < E + delay + lateness``, and too late otherwise.  ``batches`` adds the
+    ``batch`` column that orders the micro-batches (arrival seconds by default).
     """
-    rows = (with_event_ts(df)
-            .withColumn("batch", F.date_trunc("second", "arrival_ts"))
-            .withColumn("w", F.window("event_ts", WINDOW)))
-    hw = _batch_high_water(df)
+    rows = batches(with_event_ts(df)).withColumn("w", F.window("event_ts", WINDOW))
+    hw = _batch_high_water(rows)
     e = F.col("w.end")
     status = (F.when(F.col("high_water").isNull() | (F.col("high_water") < e + F.expr(f"INTERVAL {delay_s} SECONDS")),
                      F.lit("on_time"))
@@ -101,9 +106,9 @@ def write_late_split(df: DataFrame, main_path: str, late_path: str) -> None:
         tagged.unpersist()
 
 
-def order_event_time_windows(df: DataFrame) -> DataFrame:
+def order_event_time_windows(df: DataFrame, batches=arrival_second) -> DataFrame:
     """Per user and 5 s event-time window: count, sum, max and min of money, late rows dropped."""
-    kept = classify_lateness(df, lateness_s=0).where(F.col("status") == "on_time")
+    kept = classify_lateness(df, lateness_s=0, batches=batches).where(F.col("status") == "on_time")
     return (kept.groupBy("user_id", "w")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("money").alias("money_sum"),
                  F.max("money").alias("money_max"), F.min("money").alias("money_min"))
@@ -111,9 +116,9 @@ def order_event_time_windows(df: DataFrame) -> DataFrame:
                     "orders", "money_sum", "money_max", "money_min"))
 
 
-def order_allowed_lateness(df: DataFrame) -> DataFrame:
+def order_allowed_lateness(df: DataFrame, batches=arrival_second) -> DataFrame:
     """Final money sum per user and window after corrections from rows up to 3 s late."""
-    kept = classify_lateness(df).where(F.col("status") != "too_late")
+    kept = classify_lateness(df, batches=batches).where(F.col("status") != "too_late")
     return (kept.groupBy("user_id", "w")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("money").alias("money_sum"))
             .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
