@@ -215,3 +215,16 @@ def test_trailing_frames_leave_out_the_current_second(spark):
     assert got == {"1": (0, None), "2": (0, None), "3": (2, Decimal("12.00"))}
     prev = {r.SD_TRACE_NBR: r.gap_seconds for r in transactions.previous_transaction_features(txn).collect()}
     assert prev == {"1": None, "2": 0, "3": 1}
+
+
+def test_splitting_busy_cards_changes_no_feature(spark):
+    import os
+    from compare import rows_of
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    txn = transactions.flow(spark, base)
+    forced = {"busy_rows": 0, "chunk_seconds": 2 * 86400}
+    for job in (transactions.previous_transaction_features, transactions.same_merchant_counts,
+                transactions.card_active_hours, transactions.amount_deviation_features,
+                transactions.card_trend_ratios, transactions.card_trailing_amount_features,
+                transactions.card_trailing_row_features, transactions.per_transaction_features):
+        assert rows_of(job(txn, **forced)) == rows_of(job(txn)), job.__name__

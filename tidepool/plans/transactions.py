@@ -176,12 +176,66 @@ def conditional_amount_measures(txn: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per-transaction windows
 
+# Cards with more rows than this are split into time chunks for their windows.
+BUSY_CARD_ROWS = 200_000
+CHUNK_SECONDS = 7 * DAY
+# Every frame reaches at most 30 days or 30 rows back.
+HALO_SECONDS = 30 * DAY
+HALO_ROWS = 30
+
+
 def card_rows() -> Window:
-    return Window.partitionBy("SD_PAN").orderBy("txn_ts", "SD_TRACE_NBR")
+    return Window.partitionBy("SD_PAN", "_chunk").orderBy("txn_ts", "SD_TRACE_NBR")
 
 
 def card_secs() -> Window:
-    return Window.partitionBy("SD_PAN").orderBy("secs")
+    return Window.partitionBy("SD_PAN", "_chunk").orderBy("secs")
+
+
+def split_busy_cards(txn: DataFrame, busy_rows: int = BUSY_CARD_ROWS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Give every row a window group ``_chunk`` so that no card's history lands in one task.
+
+    A card with more than ``busy_rows`` rows is cut into ``chunk_seconds``-wide
+    time chunks; other cards stay whole (chunk -1).  Each row is *own* in its
+    chunk (``_own``) and is copied, as context only, into later chunks of its
+    card when it lies within ``HALO_SECONDS`` of their start or among the
+    ``HALO_ROWS`` rows before their first row.  Every trailing frame (at most
+    30 days or 30 rows) of an own row then lies inside its chunk, so windows
+    over ``(card, chunk)`` give exact results for own rows.  Positions come from
+    the bucketed positional helper, so the split itself is skew-safe.  One
+    small aggregation first checks whether any card is busy at all.
+    """
+    from tidepool.operators.positions import time_bucket, with_position
+
+    counts = txn.groupBy("SD_PAN").agg(F.count(F.lit(1)).alias("_card_rows"))
+    if not counts.where(F.col("_card_rows") > busy_rows).limit(1).collect():
+        # No busy card: every card is one window group and no context copies are needed.
+        return (txn.withColumn("_chunk", F.lit(-1).cast("bigint")).withColumn("_pos", F.lit(None).cast("bigint"))
+                .withColumn("_own", F.lit(True)))
+    tagged = txn.join(counts, "SD_PAN").withColumn("_busy", F.col("_card_rows") > busy_rows).drop("_card_rows")
+    calm = (tagged.where(~F.col("_busy")).drop("_busy")
+            .withColumn("_chunk", F.lit(-1).cast("bigint")).withColumn("_pos", F.lit(None).cast("bigint"))
+            .withColumn("_own", F.lit(True)))
+    hot = with_position(tagged.where("_busy").drop("_busy"), ["SD_PAN"], ["txn_ts", "SD_TRACE_NBR"],
+                        time_bucket("txn_ts", 3600), "_pos")
+    hot = hot.withColumn("_chunk", F.floor(F.col("secs") / chunk_seconds).cast("bigint"))
+    own = hot.withColumn("_own", F.lit(True))
+    ahead = -(-HALO_SECONDS // chunk_seconds)
+    later = F.filter(F.sequence(F.col("_chunk") + 1, F.col("_chunk") + ahead),
+                     lambda j: F.col("secs") >= j * chunk_seconds - HALO_SECONDS)
+    time_halo = hot.withColumn("_chunk", F.explode(later))
+    first = hot.groupBy("SD_PAN", "_chunk").agg(F.min("_pos").alias("_p0"))
+    wanted = first.select("SD_PAN", F.col("_chunk").alias("_to"),
+                          F.explode(F.sequence(F.col("_p0") - HALO_ROWS, F.col("_p0") - 1)).alias("_pos"))
+    row_halo = (hot.join(wanted, ["SD_PAN", "_pos"])
+                .where(F.col("_to") != F.col("_chunk")).withColumn("_chunk", F.col("_to")).drop("_to"))
+    halo = time_halo.unionByName(row_halo).dropDuplicates(["SD_PAN", "_chunk", "_pos"]).withColumn("_own", F.lit(False))
+    return calm.unionByName(own).unionByName(halo)
+
+
+def own_rows(df: DataFrame) -> DataFrame:
+    """Keep each transaction's own row (drop halo copies and chunk helpers)."""
+    return df.where("_own").drop("_own", "_chunk", "_pos")
 
 
 def _before(h: int) -> Window:
@@ -280,7 +334,8 @@ def same_value_time_counts(txn: DataFrame, values: dict[str, str], days=SAME_VAL
     rows sorted into the same partition.  Every step is a linear pass, so
     long horizons and busy cards cost no per-row frame lists.
     """
-    base = txn.select(*KEY, "secs", "txn_ts", *[F.col(c).cast("string").alias(f"v_{p}") for p, c in values.items()])
+    base = txn.select(*KEY, "_chunk", "_own", "secs", "txn_ts",
+                      *[F.col(c).cast("string").alias(f"v_{p}") for p, c in values.items()])
     for p in values:
         v = F.col(f"v_{p}")
         base = base.withColumn(f"q_{p}", F.max(F.when(v.isNotNull(), F.struct(
@@ -290,23 +345,24 @@ def same_value_time_counts(txn: DataFrame, values: dict[str, str], days=SAME_VAL
     for p in values:
         edges = [F.struct(F.lit(f"{p}|hi").alias("tag"), (F.col("secs") - 1).alias("at"))] + [
             F.struct(F.lit(f"{p}|{d}").alias("tag"), (F.col("secs") - d * DAY - 1).alias("at")) for d in days]
-        parts.append(base.where(F.col(f"q_{p}").isNotNull()).select(
-            "SD_PAN", F.lit(p).alias("series"), F.col(f"q_{p}.v").alias("v"), F.explode(F.array(*edges)).alias("e"), *KEY)
-            .select("SD_PAN", "series", "v", F.col("e.at").alias("at"), F.lit(1).alias("kind"),
+        parts.append(base.where(F.col(f"q_{p}").isNotNull() & F.col("_own")).select(
+            "SD_PAN", "_chunk", F.lit(p).alias("series"), F.col(f"q_{p}.v").alias("v"),
+            F.explode(F.array(*edges)).alias("e"), *KEY)
+            .select("SD_PAN", "_chunk", "series", "v", F.col("e.at").alias("at"), F.lit(1).alias("kind"),
                     F.struct(*KEY, F.col("e.tag").alias("tag")).alias("probe")))
         parts.append(base.where(F.col(f"v_{p}").isNotNull()).select(
-            "SD_PAN", F.lit(p).alias("series"), F.col(f"v_{p}").alias("v"), F.col("secs").alias("at"),
+            "SD_PAN", "_chunk", F.lit(p).alias("series"), F.col(f"v_{p}").alias("v"), F.col("secs").alias("at"),
             F.lit(0).alias("kind"), F.lit(None).cast(probe_type).alias("probe")))
     union = parts[0]
     for df in parts[1:]:
         union = union.unionByName(df)
-    running = (Window.partitionBy("SD_PAN", "series", "v").orderBy("at", "kind")
+    running = (Window.partitionBy("SD_PAN", "_chunk", "series", "v").orderBy("at", "kind")
                .rowsBetween(Window.unboundedPreceding, 0))
     counted = (union.withColumn("n", F.sum(1 - F.col("kind")).over(running)).where(F.col("kind") == 1)
                .select(*[F.col(f"probe.{k}").alias(k) for k in KEY], F.col("probe.tag").alias("tag"), "n"))
     tags = [f"{p}|{e}" for p in values for e in ["hi", *days]]
     per_txn = counted.groupBy(*KEY).agg(*[F.max(F.when(F.col("tag") == t, F.col("n"))).alias(t) for t in tags])
-    joined = base.join(per_txn, KEY, "left")
+    joined = base.where("_own").join(per_txn, KEY, "left")
     out = []
     for p in values:
         q = F.col(f"q_{p}")
@@ -348,34 +404,41 @@ def trend_columns() -> list[Column]:
             _ratio(t[1], t[7]).alias("ratio_1t_7t"), _ratio(t[7], t[15]).alias("ratio_7t_15t")]
 
 
-def previous_transaction_features(txn: DataFrame) -> DataFrame:
-    return txn.select(*KEY, *previous_event_columns())
+def previous_transaction_features(txn: DataFrame, **split) -> DataFrame:
+    c = split_busy_cards(txn, **split)
+    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *previous_event_columns()))
 
 
-def same_merchant_counts(txn: DataFrame) -> DataFrame:
-    m = txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
-    rows = with_same_value_rows(m, "_m", "same_merchant").select(*KEY, *[f"same_merchant_{n}t" for n in ROW_SIZES])
+def same_merchant_counts(txn: DataFrame, **split) -> DataFrame:
+    m = split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID"))), **split)
+    rows = own_rows(with_same_value_rows(m, "_m", "same_merchant")).select(
+        *KEY, *[f"same_merchant_{n}t" for n in ROW_SIZES])
     return rows.join(same_value_time_counts(m, {"same_merchant": "_m"}), KEY)
 
 
-def card_active_hours(txn: DataFrame) -> DataFrame:
-    return txn.select(*KEY, *active_hours_columns())
+def card_active_hours(txn: DataFrame, **split) -> DataFrame:
+    c = split_busy_cards(txn, **split)
+    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *active_hours_columns()))
 
 
-def amount_deviation_features(txn: DataFrame) -> DataFrame:
-    return txn.select(*KEY, *deviation_columns())
+def amount_deviation_features(txn: DataFrame, **split) -> DataFrame:
+    c = split_busy_cards(txn, **split)
+    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *deviation_columns()))
 
 
-def card_trend_ratios(txn: DataFrame) -> DataFrame:
-    return txn.select(*KEY, *trend_columns())
+def card_trend_ratios(txn: DataFrame, **split) -> DataFrame:
+    c = split_busy_cards(txn, **split)
+    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trend_columns()))
 
 
-def card_trailing_amount_features(txn: DataFrame) -> DataFrame:
-    return txn.select(*KEY, *trailing_amount_columns())
+def card_trailing_amount_features(txn: DataFrame, **split) -> DataFrame:
+    c = split_busy_cards(txn, **split)
+    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trailing_amount_columns()))
 
 
-def card_trailing_row_features(txn: DataFrame) -> DataFrame:
-    return txn.select(*KEY, *trailing_row_columns())
+def card_trailing_row_features(txn: DataFrame, **split) -> DataFrame:
+    c = split_busy_cards(txn, **split)
+    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trailing_row_columns()))
 
 
 # ---------------------------------------------------------------- hourly buckets
@@ -493,15 +556,16 @@ def card_merchant_daily_pairs(txn: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- training and scoring
 
-def per_transaction_features(txn: DataFrame) -> DataFrame:
+def per_transaction_features(txn: DataFrame, **split) -> DataFrame:
     """All per-transaction history features, one row per transaction.
 
-    Window features share two sorts of each card's history (by time and
-    trace, and by whole second); time-frame same-value counts are linear
-    passes joined back on the transaction key.
+    Busy cards are split into chunks with their context rows
+    (:func:`split_busy_cards`); window features share two sorts of each
+    (card, chunk) group, and time-frame same-value counts are linear passes
+    joined back on the transaction key.
     """
-    t = txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID"))) \
-           .withColumn("_city", F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO")))
+    t = split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
+                         .withColumn("_city", F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO"))), **split)
     same = {"same_purchase": "purchase", "same_city": "_city", "same_merchant": "_m"}
     for p, col in same.items():
         t = with_same_value_rows(t, col, p)
@@ -514,7 +578,8 @@ def per_transaction_features(txn: DataFrame) -> DataFrame:
         v = measures[m].cast("double")
         for n in ROW_SIZES:
             geo += [F.avg(v).over(_prev_rows(n)).alias(f"{m}_avg_{n}t"), F.max(v).over(_prev_rows(n)).alias(f"{m}_max_{n}t")]
-    out = t.select(*KEY, "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1", *cols, *geo)
+    out = own_rows(t.select(*KEY, "_own", "_chunk", "_pos", "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1",
+                            *cols, *geo))
     return out.join(same_value_time_counts(t, same), KEY, "left")
 
 
