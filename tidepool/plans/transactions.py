@@ -720,6 +720,20 @@ def flow(spark: SparkSession, base: str) -> DataFrame:
     return transactions(txn_lines(spark, base))
 
 
+def stored_flow(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned flow transactions written once below the shared folder and read back.
+
+    Feature builders read the cleaned table several times (per-card windows,
+    same-value counts, hourly rollups); storing it once avoids re-parsing the
+    text lines for each and cuts the lineage, so a lost executor recomputes
+    from the stored table rather than from the raw lines.
+    """
+    txn = flow(spark, base)
+    path = run_dir(spark, "flow_transactions")
+    txn.write.mode("overwrite").parquet(path)
+    return read_back(spark, path, txn.schema)
+
+
 def ingest_card_transactions_query(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "ingest")
     ingest_card_transactions(txn_lines(spark, base), f"{out}/flow", f"{out}/quarantine")
@@ -743,7 +757,7 @@ def previous_transaction_features_query(spark: SparkSession, base: str) -> DataF
 
 
 def same_merchant_counts_query(spark: SparkSession, base: str) -> DataFrame:
-    return same_merchant_counts(flow(spark, base))
+    return same_merchant_counts(stored_flow(spark, base))
 
 
 def card_active_hours_query(spark: SparkSession, base: str) -> DataFrame:
@@ -780,11 +794,11 @@ def card_daily_rollup_features_query(spark: SparkSession, base: str) -> DataFram
 
 def transaction_training_features_query(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "training_features")
-    return transaction_training_features(flow(spark, base), read_table(spark, base, "txn_samples"), out)
+    return transaction_training_features(stored_flow(spark, base), read_table(spark, base, "txn_samples"), out)
 
 
 def transaction_scoring_features_query(spark: SparkSession, base: str) -> DataFrame:
-    return transaction_scoring_features(flow(spark, base), "2024-03-15")
+    return transaction_scoring_features(stored_flow(spark, base), "2024-03-15")
 
 
 def merchant_class_codes_query(spark: SparkSession, base: str) -> DataFrame:
