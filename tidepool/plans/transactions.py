@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tidepool.session import read_back, read_table, run_dir
+from tidepool.session import cut_lineage, read_back, read_table, run_dir
 
 # The 43 fields of a transaction line, in file order.
 TXN_COLUMNS = [
@@ -238,11 +238,6 @@ def own_rows(df: DataFrame) -> DataFrame:
     return df.where("_own").drop("_own", "_chunk", "_pos")
 
 
-def _before(h: int) -> Window:
-    """The card's rows with whole seconds in ``[s0 - h, s0 - 1]``."""
-    return card_secs().rangeBetween(-h, -1)
-
-
 def _prev_rows(n: int) -> Window:
     return card_rows().rowsBetween(-n, -1)
 
@@ -266,17 +261,25 @@ def trailing_sum_count(value: Column, h: int) -> tuple[Column, Column]:
     return F.when(n > 0, total), n
 
 
-def trailing_amount_columns() -> list[Column]:
+def trailing_sum_count_columns() -> list[Column]:
     p = F.col("purchase")
     cols = []
     for h, label in TIME_HORIZONS:
         total, n = trailing_sum_count(p, h)
-        cols += [total.cast("decimal(28,2)").alias(f"purchase_sum_{label}"),
-                 n.alias(f"purchase_count_{label}"),
-                 F.max(p).over(_before(h)).alias(f"purchase_max_{label}")]
+        cols += [total.cast("decimal(28,2)").alias(f"purchase_sum_{label}"), n.alias(f"purchase_count_{label}")]
     return cols
 
 
+def purchase_maxima(t: DataFrame) -> DataFrame:
+    return trailing_extremes(t, "purchase", TIME_HORIZONS, {"purchase_max": "max"})
+
+
+def active_hours(t: DataFrame) -> DataFrame:
+    ext = trailing_extremes(t, "LOCAL_TIME", [(30 * DAY, "30d")], {"earliest_time": "min", "latest_time": "max"})
+    return ext.select(*KEY, F.col("earliest_time_30d").alias("earliest_time"),
+                      F.col("latest_time_30d").alias("latest_time"))
+
+
 def trailing_row_columns() -> list[Column]:
     p = F.col("purchase").cast("double")
     cols = []
@@ -373,9 +376,55 @@ def same_value_time_counts(txn: DataFrame, values: dict[str, str], days=SAME_VAL
     return joined.select(*KEY, *out)
 
 
-def active_hours_columns() -> list[Column]:
-    w = _before(30 * DAY)
-    return [F.min("LOCAL_TIME").over(w).alias("earliest_time"), F.max("LOCAL_TIME").over(w).alias("latest_time")]
+def trailing_extremes(t: DataFrame, value: str, horizons: list[tuple[int, str]], fns: dict[str, str]) -> DataFrame:
+    """Maxima and minima of ``value`` over ``[s0 - h, s0 - 1]`` per own row, in linear passes.
+
+    Every horizon is a whole number of hours, so with ``H`` the row's hour and
+    ``k = h / 1 h`` the frame is exactly: the rows of hour ``H`` before the
+    row's second (a running extreme inside the hour), the whole hours
+    ``H - k + 1 .. H - 1`` (a window over one aggregated row per card and hour,
+    bounded by time, not by rows), and the rows of hour ``H - k`` from second
+    ``s0 - h`` on (a suffix extreme read by a probe row placed in that hour).
+    ``fns`` maps output prefixes to ``"max"`` or ``"min"``; outputs are
+    ``{prefix}_{label}`` for each ``(seconds, label)`` horizon.
+    """
+    pick = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+    hour = F.floor(F.col("secs") / 3600)
+    rows = t.select(*KEY, "_chunk", "_own", "secs", hour.alias("_h"), F.col(value).alias("_v"))
+    in_hour = Window.partitionBy("SD_PAN", "_chunk", "_h").orderBy("secs").rangeBetween(Window.unboundedPreceding, -1)
+    own = rows.where("_own").select(*KEY, "_chunk", "secs", "_h", *[
+        pick[fn][0]("_v").over(in_hour).alias(f"_in_{p}") for p, fn in fns.items()])
+    buckets = rows.groupBy("SD_PAN", "_chunk", "_h").agg(*[pick[fn][0]("_v").alias(f"_b_{p}") for p, fn in fns.items()])
+    by_hour = Window.partitionBy("SD_PAN", "_chunk").orderBy("_h")
+    whole = buckets.select("SD_PAN", "_chunk", "_h", *[
+        pick[fn][0](f"_b_{p}").over(by_hour.rangeBetween(-(h // 3600 - 1), -1)).alias(f"_w_{p}_{lbl}")
+        for p, fn in fns.items() for h, lbl in horizons if h >= 7200])
+    probe_type = "struct<SD_PAN:string,DD_DATE:string,SD_TRACE_NBR:string,tag:string>"
+    probes = own.select("SD_PAN", "_chunk", *KEY, F.explode(F.array(*[
+        F.struct(F.lit(lbl).alias("tag"), (F.col("_h") - h // 3600).alias("hb"), (F.col("secs") - h).alias("at"))
+        for h, lbl in horizons])).alias("e")).select(
+        "SD_PAN", "_chunk", F.col("e.hb").alias("_h"), F.col("e.at").alias("at"), F.lit(1).alias("kind"),
+        F.lit(None).cast(t.schema[value].dataType).alias("_v"), F.struct(*KEY, F.col("e.tag").alias("tag")).alias("probe"))
+    data = rows.select("SD_PAN", "_chunk", "_h", F.col("secs").alias("at"), F.lit(0).alias("kind"), "_v",
+                       F.lit(None).cast(probe_type).alias("probe"))
+    suffix = (Window.partitionBy("SD_PAN", "_chunk", "_h").orderBy(F.col("at").desc(), F.col("kind").asc())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    tails = (data.unionByName(probes)
+             .select("kind", "probe", *[pick[fn][0]("_v").over(suffix).alias(f"_t_{p}") for p, fn in fns.items()])
+             .where(F.col("kind") == 1)
+             .select(*[F.col(f"probe.{k}").alias(k) for k in KEY], F.col("probe.tag").alias("tag"),
+                     *[f"_t_{p}" for p in fns]))
+    per_txn = tails.groupBy(*KEY).agg(*[
+        F.max(F.when(F.col("tag") == lbl, F.col(f"_t_{p}"))).alias(f"_t_{p}_{lbl}") for p in fns for _, lbl in horizons])
+    joined = own.join(whole, ["SD_PAN", "_chunk", "_h"], "left").join(per_txn, KEY, "left")
+    out = []
+    for p, fn in fns.items():
+        for h, lbl in horizons:
+            parts = [F.col(f"_in_{p}"), F.col(f"_t_{p}_{lbl}")]
+            if h >= 7200:
+                parts.append(F.col(f"_w_{p}_{lbl}"))
+            out.append(pick[fn][1](*parts).alias(f"{p}_{lbl}"))
+    return joined.select(*KEY, *out)
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -410,15 +459,15 @@ def previous_transaction_features(txn: DataFrame, **split) -> DataFrame:
 
 
 def same_merchant_counts(txn: DataFrame, **split) -> DataFrame:
-    m = split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID"))), **split)
+    m = cut_lineage(split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID"))),
+                                     **split))
     rows = own_rows(with_same_value_rows(m, "_m", "same_merchant")).select(
         *KEY, *[f"same_merchant_{n}t" for n in ROW_SIZES])
     return rows.join(same_value_time_counts(m, {"same_merchant": "_m"}), KEY)
 
 
 def card_active_hours(txn: DataFrame, **split) -> DataFrame:
-    c = split_busy_cards(txn, **split)
-    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *active_hours_columns()))
+    return active_hours(split_busy_cards(txn, **split))
 
 
 def amount_deviation_features(txn: DataFrame, **split) -> DataFrame:
@@ -432,8 +481,10 @@ def card_trend_ratios(txn: DataFrame, **split) -> DataFrame:
 
 
 def card_trailing_amount_features(txn: DataFrame, **split) -> DataFrame:
-    c = split_busy_cards(txn, **split)
-    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trailing_amount_columns()))
+    c = cut_lineage(split_busy_cards(txn, **split))
+    sums = own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trailing_sum_count_columns()))
+    cols = [f"purchase_{k}_{lbl}" for _, lbl in TIME_HORIZONS for k in ("sum", "count", "max")]
+    return sums.join(purchase_maxima(c), KEY).select(*KEY, *cols)
 
 
 def card_trailing_row_features(txn: DataFrame, **split) -> DataFrame:
@@ -564,14 +615,15 @@ def per_transaction_features(txn: DataFrame, **split) -> DataFrame:
     (card, chunk) group, and time-frame same-value counts are linear passes
     joined back on the transaction key.
     """
-    t = split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
-                         .withColumn("_city", F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO"))), **split)
+    t = cut_lineage(split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
+                                     .withColumn("_city", F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO"))),
+                                     **split))
     same = {"same_purchase": "purchase", "same_city": "_city", "same_merchant": "_m"}
     for p, col in same.items():
         t = with_same_value_rows(t, col, p)
     row_same = [F.col(f"{p}_{n}t") for p in same for n in ROW_SIZES]
-    cols = (active_hours_columns() + row_same + previous_event_columns() + trailing_row_columns()
-            + deviation_columns() + trend_columns() + trailing_amount_columns())
+    cols = (row_same + previous_event_columns() + trailing_row_columns()
+            + deviation_columns() + trend_columns() + trailing_sum_count_columns())
     measures = measure_columns()
     geo = []
     for m in ("china_amt", "abroad_amt", "high_risk_country_a_amt", "high_risk_mcc_a_amt"):
@@ -580,7 +632,8 @@ def per_transaction_features(txn: DataFrame, **split) -> DataFrame:
             geo += [F.avg(v).over(_prev_rows(n)).alias(f"{m}_avg_{n}t"), F.max(v).over(_prev_rows(n)).alias(f"{m}_max_{n}t")]
     out = own_rows(t.select(*KEY, "_own", "_chunk", "_pos", "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1",
                             *cols, *geo))
-    return out.join(same_value_time_counts(t, same), KEY, "left")
+    return (out.join(active_hours(t), KEY, "left").join(purchase_maxima(t), KEY, "left")
+            .join(same_value_time_counts(t, same), KEY, "left"))
 
 
 def _fill_defaults(df: DataFrame) -> DataFrame:

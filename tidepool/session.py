@@ -92,3 +92,14 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` once as a reliable checkpoint below :func:`shared_dir` and continue from it.
+
+    Use where a derived table feeds several branches of one job: the branches
+    read the stored rows instead of recomputing them, plans stay small, and a
+    lost executor recomputes from the checkpoint rather than from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
