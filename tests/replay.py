@@ -1,4 +1,4 @@
-"""Plain-Python replays of command and change logs, one command at a time, as references."""
+"""Plain-Python replays of command and change logs, one command at a time, giving the expected answers."""
 
 import json
 import re

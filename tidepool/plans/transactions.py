@@ -692,7 +692,7 @@ def transaction_scoring_features(txn: DataFrame, start: str) -> DataFrame:
     return feats.where((F.col("LOCAL_DATE") >= F.lit(start).cast("date")) & (amt1 >= 0))
 
 
-# ---------------------------------------------------------------- reference tables and reports
+# ---------------------------------------------------------------- lookup tables and reports
 
 def class_lines(mcc_lines: DataFrame) -> DataFrame:
     """Class lines in file order: trimmed, holding ``=``, not comments."""
@@ -718,7 +718,7 @@ def merchant_class_codes(lines: DataFrame, mcc_lines: DataFrame) -> DataFrame:
     classes = merchant_classes(mcc_lines)
     n_classes = class_lines(mcc_lines).agg(F.count(F.lit(1)).cast("int")).scalar()
     codes = parse_lines(lines).select(F.col("SD_RETL_SIC_CDE").alias("code")).distinct()
-    # The class table is a small, fixed reference list: broadcast it.
+    # The class table is a small, fixed lookup list: broadcast it.
     return (codes.join(F.broadcast(classes), "code", "left")
             .select("code", F.coalesce(F.col("class_index"), n_classes).cast("int").alias("class_index")))
 
