@@ -100,8 +100,8 @@ def write_late_split(df: DataFrame, main_path: str, late_path: str) -> None:
     """Write kept rows and too-late rows (the side output) to separate folders."""
     tagged = classify_lateness(df).drop("w", "event_ts", "batch", "high_water").cache()
     try:
-        tagged.where(F.col("status") != "too_late").write.mode("overwrite").parquet(main_path)
-        tagged.where(F.col("status") == "too_late").write.mode("overwrite").parquet(late_path)
+        tagged.where(F.col("status") != "too_late").write.parquet(main_path)
+        tagged.where(F.col("status") == "too_late").write.parquet(late_path)
     finally:
         tagged.unpersist()
 
@@ -265,7 +265,7 @@ def split_orders_by_money_parity(df: DataFrame) -> DataFrame:
 
 def write_parity_routes(df: DataFrame, path: str) -> None:
     """Write each route to its own output folder (``route=even`` ...)."""
-    df.withColumn("route", parity_route()).write.mode("overwrite").partitionBy("route").parquet(path)
+    df.withColumn("route", parity_route()).write.partitionBy("route").parquet(path)
 
 
 def largest_orders(df: DataFrame, n: int = 10) -> DataFrame:
@@ -301,7 +301,7 @@ def write_with_metrics(df: DataFrame, path: str) -> dict:
         F.sum("money").cast("bigint").alias("money_sum"),
         F.count_if(late).alias("late_rows"),
     )
-    observed.write.mode("overwrite").parquet(path)
+    observed.write.parquet(path)
     return obs.get
 
 

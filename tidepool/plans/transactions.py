@@ -99,12 +99,16 @@ def quarantine(lines: DataFrame, prefix: str = FLOW_PREFIX) -> DataFrame:
             .where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"))
 
 
-def ingest_card_transactions(lines: DataFrame, out_path: str, quarantine_path: str | None = None) -> None:
-    """Store valid flow lines as Parquet partitioned by ``LOCAL_DATE`` (overwriting)."""
+def ingest_card_transactions(lines: DataFrame, out_path: str, quarantine_path: str | None = None,
+                             mode: str = "errorifexists") -> None:
+    """Store valid flow lines as Parquet partitioned by ``LOCAL_DATE``; rejected lines go to ``quarantine_path``.
+
+    ``mode`` is the save mode (``"overwrite"`` replaces an earlier load).
+    """
     (parse_lines(lines).repartition("LOCAL_DATE")
-     .write.mode("overwrite").partitionBy("LOCAL_DATE").parquet(out_path))
+     .write.mode(mode).partitionBy("LOCAL_DATE").parquet(out_path))
     if quarantine_path:
-        quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
+        quarantine(lines).write.mode(mode).parquet(quarantine_path)
 
 
 INGESTED_SCHEMA = T.StructType(
@@ -676,7 +680,7 @@ def transaction_training_features(txn: DataFrame, samples: DataFrame, out_path:
     feats = transaction_features(txn)
     out = _fill_defaults(s.join(feats, KEY, "left"))
     if out_path:
-        (out.drop("LOCAL_DATE").write.mode("overwrite").option("header", True)
+        (out.drop("LOCAL_DATE").write.mode("errorifexists").option("header", True)
          .partitionBy("sample_set").csv(out_path))
     return out
 
@@ -742,8 +746,9 @@ def dedupe_fraud_reports(lines: DataFrame) -> DataFrame:
     return one_per_key(rep).select(*KEY, "SD_TRAN_CDE_CAT", "MD_TRAN_AMT3", "SD_RETL_ID", "txn_ts")
 
 
-def write_fraud_reports(reports: DataFrame, path: str) -> None:
-    reports.withColumn("LOCAL_DATE", F.to_date("txn_ts")).write.mode("overwrite").partitionBy("LOCAL_DATE").parquet(path)
+def write_fraud_reports(reports: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store de-duplicated reports as Parquet partitioned by transaction date."""
+    reports.withColumn("LOCAL_DATE", F.to_date("txn_ts")).write.mode(mode).partitionBy("LOCAL_DATE").parquet(path)
 
 
 def whole_file_texts(lines: DataFrame) -> DataFrame:
@@ -783,13 +788,13 @@ def stored_flow(spark: SparkSession, base: str) -> DataFrame:
     """
     txn = flow(spark, base)
     path = run_dir(spark, "flow_transactions")
-    txn.write.mode("overwrite").parquet(path)
+    txn.write.parquet(path)
     return read_back(spark, path, txn.schema)
 
 
 def ingest_card_transactions_query(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "ingest")
-    ingest_card_transactions(txn_lines(spark, base), f"{out}/flow", f"{out}/quarantine")
+    ingest_card_transactions(txn_lines(spark, base), f"{out}/flow", f"{out}/quarantine", mode="overwrite")
     return read_ingested(spark, f"{out}/flow")
 
 

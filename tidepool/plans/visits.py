@@ -123,7 +123,7 @@ def top_products_by_area(spark: SparkSession, visits: DataFrame, products: DataF
     register_visit_views(spark, visits, products, cities)
     out = spark.sql(TOP_PRODUCTS_BY_AREA_SPARK_SQL, args={"top_n": top_n, "other_label": other_label})
     if save_to:
-        out.write.mode("overwrite").parquet(save_to)
+        out.write.parquet(save_to)
     return out
 
 
