@@ -60,3 +60,25 @@ def test_answers_do_not_depend_on_partitioning(spark):
     o = read_table(spark, base, "order_events")
     assert rows_of(orders.order_sliding_count_windows(o.repartition(13))) == rows_of(
         orders.order_sliding_count_windows(o.coalesce(1)))
+
+
+def test_rebalanced_layout_puts_each_city_in_one_file(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = files.rebalance_visit_actions(spark, base)
+    per_file = out.select("city_id", F.input_file_name().alias("f")).distinct()
+    assert per_file.groupBy("city_id").count().where("count > 1").count() == 0
+    assert per_file.select("f").distinct().count() == 16
+
+
+def test_routes_get_their_own_folders(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    d = run_dir(spark, "test_routes")
+    clicks = ad_clicks.parse_clicks(read_table(spark, base, "ad_messages"))
+    ad_clicks.write_routes(clicks, f"{d}/clicks")
+    routes = sorted(p for p in os.listdir(f"{d}/clicks") if p.startswith("route="))
+    assert routes == ["route=other", "route=华东", "route=华北"]
+    o = read_table(spark, base, "order_events")
+    orders.write_parity_routes(o, f"{d}/orders")
+    assert sorted(p for p in os.listdir(f"{d}/orders") if p.startswith("route=")) == [
+        "route=even", "route=none", "route=odd"]
+    assert spark.read.parquet(f"{d}/orders").count() == o.count()
