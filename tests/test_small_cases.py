@@ -228,3 +228,32 @@ def test_splitting_busy_cards_changes_no_feature(spark):
                 transactions.card_trend_ratios, transactions.card_trailing_amount_features,
                 transactions.card_trailing_row_features, transactions.per_transaction_features):
         assert rows_of(job(txn, **forced)) == rows_of(job(txn)), job.__name__
+
+
+def _txn_line(date="20240301 10:00:00.100", pan="6200000000000001", country="156", fields=43, pad=""):
+    f = [""] * fields
+    f[0], f[5], f[25], f[27], f[29], f[31] = date, "12.50", pan, country, "000001", "PU"
+    return "|".join(pad + x + pad for x in f)
+
+
+def test_line_validation_and_quarantine_reasons(spark):
+    # Made-up transaction lines covering the dirty forms of the flow files.
+    rows = [
+        ("flow/d/a.txt", 1, _txn_line(pad="  ")),
+        ("flow/d/a.txt", 2, _txn_line(fields=42)),
+        ("flow/d/a.txt", 3, _txn_line(fields=44)),
+        ("flow/d/a.txt", 4, _txn_line(date="2024-03-01 10:00:00.100")),
+        ("flow/d/a.txt", 5, _txn_line(pan="62000000000A0001")),
+        ("flow/d/a.txt", 6, _txn_line(pan="620000000000001")),
+        ("flow/d/a.txt", 7, _txn_line(pan="")),
+        ("flow/d/a.txt", 8, _txn_line(country="CN")),
+        ("flow/d/a.txt", 9, "   "),
+        ("black/r.txt", 1, _txn_line()),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    valid = {r.line_no: (r.SD_PAN, r.MD_TRAN_AMT3, r.LOCAL_TIME) for r in transactions.parse_lines(lines, keep_source=True).collect()}
+    assert valid == {1: ("6200000000000001", "12.50", "10:00:00"), 6: ("620000000000001", "12.50", "10:00:00"),
+                     7: ("", "12.50", "10:00:00")}
+    reasons = {r.line_no: r.reason for r in transactions.quarantine(lines).collect()}
+    assert reasons == {2: "field count 42", 3: "field count 44", 4: "bad DD_DATE", 5: "card or country not digits",
+                       8: "card or country not digits", 9: "blank line"}
