@@ -257,3 +257,14 @@ def test_line_validation_and_quarantine_reasons(spark):
     reasons = {r.line_no: r.reason for r in transactions.quarantine(lines).collect()}
     assert reasons == {2: "field count 42", 3: "field count 44", 4: "bad DD_DATE", 5: "card or country not digits",
                        8: "card or country not digits", 9: "blank line"}
+
+
+def test_history_features_do_not_look_ahead(spark):
+    import os
+    from compare import rows_of
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    txn = transactions.flow(spark, base)
+    cut = F.lit("2024-03-15 00:00:00").cast("timestamp")
+    full = transactions.per_transaction_features(txn).where(F.col("txn_ts") < cut)
+    early = transactions.per_transaction_features(txn.where(F.col("txn_ts") < cut))
+    assert rows_of(full) == rows_of(early)
