@@ -268,3 +268,15 @@ def test_history_features_do_not_look_ahead(spark):
     full = transactions.per_transaction_features(txn).where(F.col("txn_ts") < cut)
     early = transactions.per_transaction_features(txn.where(F.col("txn_ts") < cut))
     assert rows_of(full) == rows_of(early)
+
+
+def test_lookback_period(spark):
+    import datetime as dt_
+    from tidepool.functions.dates import lookback_period, within_lookback
+    h, s = lookback_period("2024-03-31", 7)
+    h2, s2 = lookback_period("2024-03-31")
+    row = spark.range(1).select(h.alias("h"), s.alias("s"), h2.alias("h2"), s2.alias("s2")).first()
+    assert (row.s, row.h) == (dt_.date(2024, 3, 25), dt_.date(2024, 2, 25))
+    assert (row.s2, row.h2) == (dt_.date(2024, 3, 1), dt_.date(2024, 2, 1))
+    days = spark.createDataFrame([(dt_.date(2024, 2, d),) for d in (24, 25)] + [(dt_.date(2024, 4, 1),)], "d date")
+    assert [r.d.day for r in days.where(within_lookback("d", "2024-03-31", 7)).collect()] == [25]
