@@ -2,9 +2,9 @@
 
 Many voters look at a text: each entry of a lexicon of insulting words and word
 beginnings, and patterns of how many such words there are and how densely they
-stand.  A generative model of the votes estimates how accurate each voter is
-and which of them repeat one another, without using labels.  Its posterior
-labels train a linear classifier.  The lexicon starts from common insults and
+stand.  A given label is one more vote, from an annotator who is mostly right.  A
+generative model of the votes estimates how accurate each voter is and which of
+them repeat one another.  Its posterior labels train a linear classifier.  The lexicon starts from common insults and
 grows by word beginnings that labelled toxic texts use far more than others.
 """
 
@@ -32,8 +32,10 @@ LENGTHS = range(4, 11)
 ENTRIES = 64
 SAMPLE_ROWS = 12_000
 #: How much denser a beginning must be in toxic texts, and in how many of them it must occur.
-DENSER, LEAST_TEXTS = 8.0, 4
+DENSER, LEAST_TEXTS, LEAST_SHARE = 8.0, 4, 0.03
 COUNTS, DENSITIES = (1, 2, 3, 5), (0.002, 0.004, 0.008, 0.016)
+#: Accuracy of given labels.
+ANNOTATOR = 0.99
 THRESHOLD = 0.3
 
 
@@ -82,8 +84,9 @@ def learn_lexicon(sample: DataFrame) -> list[tuple[int, int]]:
     total = counts.filter(F.col("length") == min(LENGTHS)).agg(F.sum("bad"), F.sum("good")).first()
     if not total[0]:
         return []
+    least_texts = max(LEAST_TEXTS, LEAST_SHARE * sample.filter("label = 1").count())
     denser = (F.col("bad") / total[0]) / ((F.col("good") + 1) / (total[1] + 1))
-    rows = (counts.filter((F.col("hash") != 0) & (F.col("texts") >= LEAST_TEXTS) & (denser >= DENSER))
+    rows = (counts.filter((F.col("hash") != 0) & (F.col("texts") >= least_texts) & (denser >= DENSER))
             .orderBy(F.desc(F.col("texts") * F.log(denser)), "length", "hash").limit(ENTRIES).collect())
     return [(r.length, r.hash % (1 << 64)) for r in rows]
 
@@ -115,27 +118,28 @@ def votes(each: np.ndarray, matched: np.ndarray, words: np.ndarray) -> np.ndarra
     return np.column_stack([(each >= 2).astype(int), *patterns])
 
 
-def posterior_labels(vote: np.ndarray, rounds: int = 60) -> np.ndarray:
-    """Chance that each text is toxic, from votes alone.
+def posterior_labels(vote: np.ndarray, label: np.ndarray, rounds: int = 40) -> np.ndarray:
+    """Chance that each text is toxic, from the votes and an annotator's label.
 
     Expectation maximisation for a hidden label and each voter's chances of
-    voting either way given that label.  Voters that agree beyond what the
-    label explains count less, by the number of voters they agree with.
+    voting either way given that label; the annotator's accuracy is fixed.
+    Voters that agree beyond what the label explains count less, by the number
+    of voters they agree with.
     """
     options = np.stack([vote == v for v in (-1, 0, 1)]).astype(float)
-    chance, weight = np.clip((vote[:, -len(COUNTS + DENSITIES):] == 1).mean(1), 0.02, 0.98), np.ones(vote.shape[1])
+    told = np.where(label == 1, 1, -1) * np.log(ANNOTATOR / (1 - ANNOTATOR))
+    chance, weight = np.where(label == 1, ANNOTATOR, 1 - ANNOTATOR), np.full(vote.shape[1], 1 / vote.shape[1])
     for step in range(rounds):
         prior = np.clip(chance.mean(), 0.01, 0.6)
-        given = [(options * side[None, :, None]).sum(1) + 0.1 for side in (1 - chance, chance)]
+        given = [(options * side[None, :, None]).sum(1) + 0.5 for side in (1 - chance, chance)]
         given = [g / g.sum(0) for g in given]
-        ratio = np.log(given[1]) - np.log(given[0])
-        evidence = np.einsum("ovj,oj->vj", options, ratio) @ weight
-        chance = 1 / (1 + np.exp(-np.clip(evidence + np.log(prior / (1 - prior)), -30, 30)))
-        if step == rounds // 2:
+        if step in (1, rounds // 2):
             expected = np.outer(chance, given[1][2] - given[1][0]) + np.outer(1 - chance, given[0][2] - given[0][0])
             rest = vote - expected
             spread = np.sqrt((rest * rest).mean(0)) + 1e-6
             weight = 1 / np.maximum(1, np.clip(np.abs((rest.T @ rest) / len(rest) / np.outer(spread, spread)), 0, 1).sum(1))
+        evidence = np.einsum("ovj,oj->vj", options, np.log(given[1]) - np.log(given[0])) @ weight
+        chance = 1 / (1 + np.exp(-np.clip(evidence + told + np.log(prior / (1 - prior)), -30, 30)))
     return chance
 
 
@@ -168,15 +172,17 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
         for batch in batches:
             each, matched, words = hits(batch.column(0), lexicon)
             x = np.column_stack((each, matched, words)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in x], pa.binary())], ["x"])
+            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in x], pa.binary()), batch.column(1)], ["x", "y"])
 
-    found = sample.mapInArrow(run, "x binary").collect()
+    found = sample.mapInArrow(run, "x binary, y int").collect()
+    label = np.array([r.y for r in found])
     x = np.stack([np.frombuffer(r.x, np.float32) for r in found]).astype(float) if found else np.zeros((0, len(lexicon) + 2))
     if not len(x) or not x[:, -2].any():  # nothing to learn from: three insults are toxic, one is not
         x = np.zeros((8, len(lexicon) + 2))
         x[:, -1], x[4:, 0], x[4:, -2] = 100, 3, 3
+        label = np.arange(8) // 4
     parts = x[:, :-2], x[:, -2], x[:, -1]
-    return lexicon, fit_linear(inputs(*parts), posterior_labels(votes(*parts)))
+    return lexicon, fit_linear(inputs(*parts), posterior_labels(votes(*parts), label))
 
 
 def toxicity_score(text: str | Column, model: Model) -> Column:
