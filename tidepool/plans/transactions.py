@@ -665,6 +665,8 @@ def transaction_features(txn: DataFrame) -> DataFrame:
     """
     per_txn = per_transaction_features(txn).withColumn("hour_start", F.date_trunc("hour", "txn_ts"))
     hourly = hourly_rollup_features(txn)
+    # The running hour holds the transaction itself and later ones; only earlier hours are history.
+    hourly = hourly.drop(*(c for c in hourly.columns if c.endswith("_hour")))
     joined = per_txn.join(hourly, ["SD_PAN", "SD_RETL_ID", "hour_start"], "left")
     return _fill_defaults(joined)
 

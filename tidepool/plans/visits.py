@@ -8,6 +8,8 @@ joins against them broadcast the dimension and never shuffle the log.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,8 +236,18 @@ def prefixed_product_names(spark: SparkSession, p: DataFrame) -> DataFrame:
 
 
 def sample_with_replacement(v: DataFrame, copies: float = 2.0, seed: int = 7) -> DataFrame:
-    """Poisson sample: each row appears k times with mean ``copies``; reproducible by seed."""
-    return v.select(*VISIT_COLUMNS).sample(withReplacement=True, fraction=copies, seed=seed)
+    """Poisson sample of a stored table: each row appears k times with mean ``copies``.
+
+    k comes from a hash of the seed and the row's place in its file, so the
+    same seed and files give the same rows however the files are split.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40)) / (1 << 40)
+    chance, reached, times = math.exp(-copies), 0.0, F.lit(0)
+    for k in range(1, math.ceil(copies + 10 * math.sqrt(copies)) + 10):
+        reached += chance
+        times += (draw >= reached).cast("int")
+        chance *= copies / k
+    return (v.select(*VISIT_COLUMNS, F.explode(F.array_repeat(F.lit(1), times)).alias("_copy")).drop("_copy"))
 
 
 def _normalize_batches(batches):

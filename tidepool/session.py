@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,20 +80,27 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     """Read a Parquet table folder as a stream, with the schema declared from the table."""
     use_utc(spark)
     schema = spark.read.parquet(table_path(base, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return ntz_to_timestamp(reader.parquet(base))
+    # A pattern that only this table matches: a stream takes a pattern where it would not take a single file.
+    return ntz_to_timestamp(reader.parquet(os.path.join(base, f"{name}.parque[t]")))
+
+
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist or holds no data yet; other errors pass."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet a job wrote, with the schema it wrote; empty if nothing was written."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = if_written(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
