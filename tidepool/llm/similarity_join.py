@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidepool.llm.text import mix, pieces, runs, shingles
 from tidepool.session import read_table, run_dir
@@ -189,27 +190,28 @@ def verify(keys: tuple, copies: tuple, grams: tuple, blocks: tuple) -> list[tupl
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root``, the least node connected to it, for every node of ``edges`` (``a``, ``b``).
 
-    Every node in turn links its larger and its smaller neighbours to the least
-    of them, until all links are stars.  Each round is a table in ``folder``.
+    In each round a link's lower end moves to that end's own least neighbour,
+    and a node links all its lower neighbours to the least of them.  The rounds
+    end when nothing moves: then every link leads to a root.  Each round is a
+    table in ``folder``.
     """
     spark = edges.sparkSession
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
-    before = None
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
+    lower = Window.partitionBy("a")
     for turn in range(60):
-        edges.write.parquet(f"{folder}/{turn}")
-        edges = spark.read.parquet(f"{folder}/{turn}")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        met = links.withColumn("m", F.min("b").over(lower))
+        links = met.select(F.inline(F.array(
+            F.struct("a", F.col("m").alias("b"), F.lit(False).alias("moved")),
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b"), F.lit(True).alias("moved"))))).filter("a <> b")
+        links.groupBy("a", "b").agg(F.max("moved").alias("moved")).write.parquet(f"{folder}/{turn}")
+        links = spark.read.parquet(f"{folder}/{turn}")
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        jumped = links.join(least.withColumnRenamed("a", "b"), "b", "left")
+        if not jumped.filter("moved or m is not null").take(1):
             break
-        before = now
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(least.select("a", F.col("m").alias("b"))).filter("a <> b").distinct())
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        links = jumped.select("a", F.coalesce("m", "b").alias("b"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
