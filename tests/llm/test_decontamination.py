@@ -13,7 +13,7 @@ def leaks(spark, tmp_path, docs, items, name="w"):
     found = dc.find_leaks(docs, benchmark, str(tmp_path / name))
     kept = dc.without_leaks(docs, benchmark, str(tmp_path / f"{name}2"))
     assert kept.columns == docs.columns
-    return {(r.doc_id, r.item_id): r for r in found.collect()}, sorted(r.doc_id or -1 for r in kept.collect())
+    return {(r.doc_id, r.item_id): r for r in found.collect()}, sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect())
 
 
 def test_copies_with_other_values_are_found(spark, tmp_path):

@@ -40,7 +40,7 @@ _BETWEEN_WORDS = r"[^0-9A-Za-z%\u00AA-\u1FFF\u2C00-\u2FFF\u3040-\uFFFF]+"
 def _words(text: Column) -> Column:
     """Words of a text with names and units marked."""
     marked = F.regexp_replace(F.regexp_replace(text, _NAMES, f" {_NAME}$0"), _INSIDE_NUMBER, "")
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(marked, _UNITS, f"$1 {_UNIT}"), _BETWEEN_WORDS, " ")), " ")
+    return F.array_remove(F.split(F.regexp_replace(marked, _UNITS, f"$1 {_UNIT}"), _BETWEEN_WORDS), "")
 
 
 def _is_slot(word: Column) -> Column:
