@@ -55,12 +55,16 @@ def fewest_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows of (row key, text): the text's key, MinHash bytes and band keys; texts without words are left out."""
+    """For rows of (row key, id, text): both keys with the text's key, MinHash bytes and band keys (null without words)."""
+    names = ["row_key", "id", "text_key", "hashes", "bands"]
     for batch in batches:
-        for row, data, bounds in pieces(batch.column(1)):
+        for row, data, bounds in pieces(batch.column(2)):
             _, words, share = runs(data, bounds)
             grams, ends = shingles(words, share)
-            full = np.flatnonzero(np.diff(ends))
+            full, empty = np.flatnonzero(np.diff(ends)), np.flatnonzero(np.diff(ends) == 0)
+            if len(empty):
+                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(empty + row)) for c in batch.columns[:2]), *(
+                    pa.nulls(len(empty), t) for t in (pa.int64(), pa.binary(), pa.list_(pa.int64())))], names)
             if not len(full):
                 continue
             least = np.stack([np.minimum.reduceat(grams * a + b, ends[full]) for a, b in zip(_FACTORS, _ADDED, strict=True)], axis=1)
@@ -70,19 +74,18 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(len(words)) - np.repeat(share[:-1], np.diff(share))
             keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), share[full])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(full + row)), pa.array(keys.view(np.int64)),
+                *(c.take(pa.array(full + row)) for c in batch.columns[:2]), pa.array(keys.view(np.int64)),
                 pa.array([x.tobytes() for x in (least >> np.uint64(56)).astype(np.uint8)], pa.binary()),
-                pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))], ["row_key", "text_key", "hashes", "bands"])
+                pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))], names)
 
 
-def in_blocks(members: DataFrame, group: str, size: int, counted: DataFrame) -> DataFrame:
+def in_blocks(members: DataFrame, size: int) -> DataFrame:
     """Copy members to cells so that every two of a group meet in one: adds ``cell`` and ``block``.
 
-    ``counted`` has each group's ``n``.  A group of up to ``size`` members is a
-    single cell; cell (i, j) of a larger one holds its blocks i and j.
+    Each member has the size ``n`` of its group.  A group of up to ``size``
+    members is a single cell; cell (i, j) of a larger one holds its blocks i and j.
     """
-    blocks = F.ceil(F.col("n") / size).cast("int")
-    return (members.join(counted.select(group, "n"), group).withColumn("blocks", blocks)
+    return (members.withColumn("blocks", F.ceil(F.col("n") / size).cast("int"))
             .withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("cell", F.least("block", "_other") * F.col("blocks") + F.greatest("block", "_other"))
@@ -221,7 +224,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             grams, ends = shingles(words, share)
             sets = [np.unique((grams[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(ends, ends[1:], strict=False)]
             kept = batch.slice(row, len(sets))
-            yield pa.RecordBatch.from_arrays([*kept.columns[:-1], pa.array(sets, pa.binary())], ["part", "text_key", "copies", "grams"])
+            yield pa.RecordBatch.from_arrays([*kept.columns[:-1], pa.array(sets, pa.binary())], ["part", "n", "text_key", "copies", "grams"])
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
@@ -245,40 +248,37 @@ def similar_documents(docs: DataFrame, folder: str, id_col: str = "doc_id") -> D
         return spark.read.parquet(f"{folder}/{name}")
 
     keyed = docs.select(row_key(id_col).alias("row_key"), F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
-    signed = stored(keyed.select("row_key", "text").mapInArrow(
-        signatures, "row_key bigint, text_key bigint, hashes binary, bands array<bigint>"), "signatures")
-    texts = stored(signed.groupBy("text_key").agg(F.min("row_key").alias("row_key"), F.count(F.lit(1)).alias("copies")), "texts")
-    one_each = signed.join(texts.select("row_key", "text_key"), ["row_key", "text_key"], "left_semi").dropDuplicates(["text_key"])
+    signed = stored(keyed.mapInArrow(signatures, f"row_key bigint, id {dict(keyed.dtypes)['id']}, text_key bigint, "
+                                                 "hashes binary, bands array<bigint>"), "signatures")
+    texts = stored(signed.filter("text_key is not null").groupBy("text_key").agg(
+        F.min("row_key").alias("row_key"), F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
+        F.any_value("hashes").alias("hashes"), F.any_value("bands").alias("bands")), "texts")
 
     # Buckets with the same texts are looked at once.
-    banded = signed.select("text_key", F.explode("bands").alias("bucket")).distinct()
-    buckets = (banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("text_key").cast("decimal(38,0)")).alias("texts"))
-               .filter("n > 1").groupBy("n", "texts").agg(F.min("bucket").alias("bucket")))
-    buckets = stored(buckets.select("bucket", "n"), "buckets")
-    members = banded.join(buckets.select("bucket"), "bucket").join(one_each.select("text_key", "hashes"), "text_key")
-    near = by_group(in_blocks(members.select("bucket", "text_key", "hashes"), "bucket", BLOCK, buckets), "bucket", prune, "a bigint, b bigint")
+    banded = texts.select("text_key", F.explode("bands").alias("bucket"))
+    buckets = stored(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
+                     .filter("n > 1").groupBy("n", "texts").agg(F.min("bucket").alias("bucket")), "buckets")
+    members = banded.join(buckets.select("bucket", "n"), "bucket").join(texts.select("text_key", "hashes"), "text_key")
+    near = by_group(in_blocks(members, BLOCK), "bucket", prune, "a bigint, b bigint")
     parts = stored(components(near, f"{folder}/near").withColumnsRenamed({"node": "text_key", "root": "part"}), "parts")
 
-    wanted = stored(parts.join(texts, "text_key"), "wanted")
+    wanted = stored(parts.join(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "part")
+                    .join(texts.select("text_key", "row_key", "copies"), "text_key"), "wanted")
     sets = (keyed.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["text_key"])
-            .select("part", "text_key", "copies", "text")
-            .mapInArrow(_shingle_sets, "part bigint, text_key bigint, copies bigint, grams binary"))
-    counted = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    links = stored(by_group(in_blocks(sets, "part", SHINGLE_BLOCK, counted), "part", verify,
-                            "text_key bigint, root bigint, links bigint"), "links")
+            .select("part", "n", "text_key", "copies", "text")
+            .mapInArrow(_shingle_sets, "part bigint, n bigint, text_key bigint, copies bigint, grams binary"))
+    links = stored(by_group(in_blocks(sets, SHINGLE_BLOCK), "part", verify, "text_key bigint, root bigint, links bigint"), "links")
     classes = components(links.select(F.col("text_key").alias("a"), F.col("root").alias("b")), f"{folder}/exact")
 
-    ids = signed.select("row_key", "text_key").join(keyed.select("row_key", "id").distinct(), "row_key")
-    least = ids.groupBy("text_key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     linked = links.groupBy("text_key").agg(F.sum("links").alias("links"))
-    rooted = stored(least.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").join(linked, "text_key", "left")
-                    .select("text_key", F.coalesce("root", "text_key").alias("root"), "id", "copies", F.coalesce("links", F.lit(0)).alias("links")), "rooted")
-    found = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("class_id")), "root")
-    labelled = ids.select("row_key", "text_key", "id").join(
-        found.select("text_key", "class_id", (F.col("links") + F.col("copies") - 1).alias("links")), "text_key")
-    alone = keyed.select("row_key", "id").join(signed.select("row_key"), "row_key", "left_anti")
-    return labelled.select("row_key", F.col("id").alias(id_col), "class_id", "links").unionByName(
-        alone.select("row_key", F.col("id").alias(id_col), F.col("id").alias("class_id"), F.lit(0).cast("bigint").alias("links")))
+    rooted = stored(texts.select("text_key", "id", "copies").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+                    .join(linked, "text_key", "left")
+                    .select("text_key", F.coalesce("root", "text_key").alias("root"), "id",
+                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "rooted")
+    found = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("text_key", "class_id", "links")
+    return (signed.select("row_key", "id", "text_key").join(found, "text_key", "left")
+            .select("row_key", F.col("id").alias(id_col), F.when(F.col("text_key").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+                    F.coalesce("links", F.lit(0)).cast("bigint").alias("links")))
 
 
 def one_of_each(docs: DataFrame, folder: str) -> DataFrame:
