@@ -23,9 +23,21 @@ def test_copies_with_other_values_are_found(spark, tmp_path):
             (6, "A farmer named Alice has 12 apples."), (7, QUESTION.upper().replace(" ", "!! ")), (None, QUESTION), (1, "clean text"),
             (8, "of the " * 40_000), (9, f"{QUESTION} {QUESTION}"), (9, f"{QUESTION} {QUESTION}")]
     found, kept = leaks(spark, tmp_path, docs, [(10, QUESTION), (11, None), (12, "too short"), (10, QUESTION)])
-    assert set(found) == {(1, 10), (2, 10), (None, 10), (9, 10)} | ({(7, 10)} & set(found))
+    assert set(found) == {(1, 10), (2, 10), (None, 10), (9, 10)} | {(7, 10)}
     assert found[1, 10].cover == 1 and not found[1, 10].reworded and found[2, 10].reworded
-    assert kept == sorted([1, 3, 4, 5, 6, 8] + ([] if (7, 10) in found else [7]))
+    assert kept == [1, 3, 4, 5, 6, 8]
+
+
+def test_names_in_any_place_and_case(spark, tmp_path):
+    # Made up for the test.
+    item = ("Tom has 12 apples. Tom buys 5 more apples at the shop. Tom eats 3 apples and Tom gives Mia 4 apples. "
+            "How many apples does Tom have left for Mia?")
+    heading = "Who Won The Battle Of Hastings And Which King Fell There"
+    docs = [(1, item.replace("Tom", "Anna")), (2, item.lower()), (3, item.upper()), (4, item.replace("Tom", "Anna").replace("12", "31")),
+            (5, "How To Bake The Best Bread At Home With Very Little Work"), (6, heading.lower())]
+    found, kept = leaks(spark, tmp_path, docs, [(10, item), (11, heading)])
+    assert set(found) == {(1, 10), (2, 10), (3, 10), (4, 10), (6, 11)} and kept == [5]
+    assert not found[2, 10].reworded and found[1, 10].reworded
 
 
 def test_blocks_give_the_same(spark, tmp_path, monkeypatch):

@@ -2,7 +2,9 @@
 
 Numbers, names and units become typed placeholders, and what is left is a
 template.  Windows of eight template words are hashed and joined with those of
-the benchmark.  Where a document follows a question's template, the values in
+the benchmark.  Every window has two hashes: one keeps names as lower-case words
+and finds copies in any case, the other takes every capitalised word for a name
+and finds copies with other names.  Where a document follows a question's template, the values in
 its placeholders are compared: a re-parameterised copy puts the same new value
 wherever the question repeats one, while chance likeness does not.  All of it
 is DataFrame operations.
@@ -28,30 +30,32 @@ UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s ms min h hr hrs % usd eur per
          "years dollars cents euros degrees points")
 
 _NAME, _UNIT = "\ue001", "\ue002"
-# Ranges of letters instead of letter properties, and a rare character first: both make the search fast.
-_SMALL, _LARGE = r"a-z\u00DF-\u00FF\u0430-\u045F", r"A-Z\u00C0-\u00DE\u0400-\u042F"
-#: A capital that does not begin a sentence.
-_NAMES = rf"[{_LARGE}](?<=[0-9{_SMALL},;]\x20.)(?=[{_SMALL}])"
+#: Placeholders in a window, at most, if names are among them: more would fit any heading.
+MOST_PLACEHOLDERS = 5
 _UNITS = r"(?i)([0-9])\x20?(?=(?:" + "|".join(UNITS.split()) + r")(?![0-9\p{L}]))"
 _INSIDE_NUMBER = r"[.,](?<=[0-9].)(?=[0-9])"
 _BETWEEN_WORDS = r"[^0-9A-Za-z%\u00AA-\u1FFF\u2C00-\u2FFF\u3040-\uFFFF]+"
 
 
 def _words(text: Column) -> Column:
-    """Words of a text with names and units marked."""
-    marked = F.regexp_replace(F.regexp_replace(text, _NAMES, f" {_NAME}$0"), _INSIDE_NUMBER, "")
-    return F.array_remove(F.split(F.regexp_replace(marked, _UNITS, f"$1 {_UNIT}"), _BETWEEN_WORDS), "")
+    """Words of a text with units marked."""
+    return F.array_remove(F.split(F.regexp_replace(
+        F.regexp_replace(text, _INSIDE_NUMBER, ""), _UNITS, f"$1 {_UNIT}"), _BETWEEN_WORDS), "")
 
 
-def _is_slot(word: Column) -> Column:
-    first = F.ascii(word)
-    return first.between(48, 57) | first.isin(0xE001, 0xE002)
+def _is_value(word: Column) -> Column:
+    """Whether a word is a number or a unit."""
+    return ((word >= "0") & (word < ":")) | word.startswith(_UNIT)
+
+
+def _is_name(word: Column) -> Column:
+    """Whether a word has a capital first and small letters after it."""
+    capital = (((word >= "A") & (word < "[")) | ((word >= "\u00c0") & (word < "\u00df")) | ((word >= "\u0400") & (word < "\u0430")))
+    return capital & (word != F.upper(word))
 
 
 def _canonical(word: Column) -> Column:
-    first = F.ascii(word)
-    return (F.when(first.between(48, 57), F.lit("0")).when(first == 0xE001, F.lit(_NAME))
-            .when(first == 0xE002, F.lit(_UNIT)).otherwise(F.lower(word)))
+    return F.when((word >= "0") & (word < ":"), F.lit("0")).when(word.startswith(_UNIT), F.lit(_UNIT)).otherwise(F.lower(word))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,27 +69,42 @@ def _joined(hashes: Column, width: int) -> Column:
     return F.zip_with(F.slice(hashes, 1, length), F.slice(hashes, width + 1, length), lambda a, b: F.xxhash64(a, b))
 
 
+def _windows(hashes: Column) -> Column:
+    """Hashes of eight words each, from hashes of words."""
+    return _let(_let(_joined(hashes, 1), lambda h: _joined(h, 2)), lambda h: _joined(h, 4))
+
+
 def template_windows(texts: DataFrame, keep: list[str | Column], text_col: str = "text") -> DataFrame:
-    """One row per window: ``keep``, its ``place`` and its ``hash``.
+    """One or two rows per window: ``keep``, its ``place`` and a ``hash``.
 
-    Texts of fewer than eight words have no window.
+    There are two where the window holds a capitalised word: first with the
+    word itself, then with a placeholder for it.  Texts of fewer than eight
+    words have no window.
     """
-    hashes = F.transform(_words(F.coalesce(F.col(text_col), F.lit(""))), lambda w: F.xxhash64(_canonical(w)))
-    windows = _let(_let(_let(hashes, lambda h: _joined(h, 1)), lambda h: _joined(h, 2)), lambda h: _joined(h, 4))
-    return texts.select(*keep, F.posexplode_outer(windows).alias("place", "hash")).filter("hash is not null")
+    def both(words: Column) -> Column:
+        return _let(F.transform(words, lambda w: F.xxhash64(_canonical(w))), lambda plain: F.zip_with(
+            _windows(plain), _windows(F.zip_with(words, plain, lambda w, h: F.when(_is_name(w), F.xxhash64(F.lit(_NAME))).otherwise(h))),
+            lambda a, b: F.when(a == b, F.array(a)).otherwise(F.array(a, b))))
+
+    windows = texts.select(*keep, F.posexplode(_let(_words(F.coalesce(F.col(text_col), F.lit(""))), both)).alias("place", "hashes"))
+    kept = [c for c in windows.columns if c != "hashes"]
+    return windows.select(*kept, F.posexplode("hashes").alias("named", "hash"))
 
 
 def slots(text: Column) -> Column:
-    """The placeholders of a text's template: an array of (place, value)."""
-    return F.filter(F.transform(_words(text), lambda w, i: F.when(
-        _is_slot(w), F.struct(i.alias("place"), F.lower(w).alias("value")))), lambda s: s.isNotNull())
+    """The placeholders of a text's template: an array of (place, value, named)."""
+    return F.filter(F.transform(_words(text), lambda w, i: F.when(_is_value(w) | _is_name(w), F.struct(
+        i.alias("place"), F.lower(w).alias("value"), _is_name(w).alias("named")))), lambda s: s.isNotNull())
+
+
+def _met(shift: Column) -> Column:
+    """Placeholders of the question in windows that were found, with the document's word there."""
+    inside = F.filter("item_slots", lambda s: F.exists("places", lambda p: s["place"].between(p, p + WINDOW - 1)))
+    return F.transform(inside, lambda s: F.struct(s["value"].alias("asked"), F.get("words", s["place"] + shift).alias("found")))
 
 
-def _consistent(shift: Column) -> Column:
+def _consistent(met: Column) -> Column:
     """Whether each value of the question always meets one value of the document."""
-    there = F.transform("item_slots", lambda s: F.struct(s["value"].alias("asked"), F.filter(
-        "slots", lambda d: d["place"] == s["place"] + shift)["value"].alias("found")))
-    met = F.filter(there, lambda p: F.size(p["found"]) > 0)
     return F.size(F.array_distinct(met)) == F.size(F.array_distinct(met["asked"]))
 
 
@@ -102,30 +121,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, id_col: str =
     """
     spark = docs.sparkSession
     items = benchmark.filter(F.size(_words(F.col("text"))) >= WINDOW).dropDuplicates(["item_id"])
-    template_windows(items, ["item_id"]).withColumnRenamed("place", "item_place").write.parquet(f"{folder}/windows")
+    crowd = F.size(F.filter("item_slots", lambda s: s["place"].between(F.col("place"), F.col("place") + WINDOW - 1)))
+    (template_windows(items, ["item_id", slots(F.col("text")).alias("item_slots")])
+     .filter((F.col("named") == 0) | (crowd <= MOST_PLACEHOLDERS))
+     .select("item_id", F.col("place").alias("item_place"), "hash").write.parquet(f"{folder}/windows"))
     windows = spark.read.parquet(f"{folder}/windows")
-    total = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
+    total = windows.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
     blocks = -(-windows.count() // BLOCK_WINDOWS) or 1
     parts = template_windows(docs, [row_key(id_col).alias("row_key")])
     found = functools.reduce(DataFrame.unionByName, (
         parts.join(F.broadcast(windows.filter(F.pmod("hash", F.lit(blocks)) == i)), "hash") for i in range(blocks)))
     (found.groupBy("row_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-     .agg(F.count_distinct("item_place").alias("n")).write.parquet(f"{folder}/aligned"))
+     .agg(F.collect_set("item_place").alias("places")).write.parquet(f"{folder}/aligned"))
     aligned = spark.read.parquet(f"{folder}/aligned")
-    candidates = (aligned.groupBy("row_key", "item_id").agg(F.sum("n").alias("n")).join(F.broadcast(total), "item_id")
+    candidates = (aligned.groupBy("row_key", "item_id").agg(F.sum(F.size("places")).alias("n")).join(F.broadcast(total), "item_id")
                   .filter(F.col("n") >= least_cover * F.col("windows")).select("row_key", "item_id", "windows"))
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
-    # Only documents that follow a template are read again, for the values in their placeholders.
+    # Only documents that follow a template are read again, for the words in its placeholders.
     values = (docs.withColumn("row_key", row_key(id_col)).join(candidates.select("row_key").distinct(), "row_key")
-              .select("row_key", F.col(id_col), slots(F.col("text")).alias("slots")).dropDuplicates(["row_key"]))
+              .select("row_key", F.col(id_col), F.transform(_words(F.col("text")), F.lower).alias("words")).dropDuplicates(["row_key"]))
     asked = items.select("item_id", slots(F.col("text")).alias("item_slots")).dropDuplicates(["item_id"])
-    same = F.forall("item_slots", lambda s: F.exists(
-        "slots", lambda d: (d["place"] == s["place"] + F.col("shift")) & (d["value"] == s["value"])))
+    same = F.forall("item_slots", lambda s: F.coalesce(F.get("words", s["place"] + F.col("shift")) == s["value"], F.lit(False)))
     return (aligned.join(candidates, ["row_key", "item_id"]).join(values, "row_key").join(asked, "item_id")
-            .filter(_consistent(F.col("shift"))).groupBy("row_key", id_col, "item_id", "windows")
-            .agg(F.sum("n").alias("n"), F.max(same).alias("same"))
-            .select(id_col, "item_id", F.least(F.lit(1.0), F.col("n") / F.col("windows")).alias("cover"),
+            .filter(_consistent(_met(F.col("shift"))))
+            .select("row_key", id_col, "item_id", "windows", same.alias("same"), F.explode("places").alias("place"))
+            .groupBy("row_key", id_col, "item_id", "windows")
+            .agg(F.count_distinct("place").alias("n"), F.max("same").alias("same"))
+            .select(id_col, "item_id", (F.col("n") / F.col("windows")).alias("cover"),
                     (~F.col("same")).alias("reworded"), "row_key")
             .filter(F.col("cover") >= least_cover))
 
