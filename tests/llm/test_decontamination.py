@@ -40,6 +40,18 @@ def test_names_in_any_place_and_case(spark, tmp_path):
     assert not found[2, 10].reworded and found[1, 10].reworded
 
 
+def test_repeated_values_may_disagree(spark, tmp_path):
+    # Made up for the test.
+    item = ("a baker sells 2 loaves of bread in the morning and then needs 2 helpers to carry 3 sacks of flour up "
+            "to the old mill where 3 cats sleep so how many loaves are left")
+    edited = QUESTION.replace("Alice has", "Carol has")
+    half = "he needs 7 loaves of bread in the morning and then needs 5 helpers to carry 4 sacks of flour up to the old mill where 9 cats sit"
+    docs = [(1, item.replace("2 loaves", "7 loaves").replace("2 helpers", "5 helpers")),
+            (2, item.replace("2 loaves", "7 loaves").replace("2 h", "5 h").replace("3 s", "4 s").replace("3 c", "9 c")), (3, edited), (4, half)]
+    found, kept = leaks(spark, tmp_path, docs, [(10, item), (11, QUESTION)])
+    assert set(found) == {(1, 10), (2, 10), (3, 11)} and kept == [4]
+
+
 def test_blocks_give_the_same(spark, tmp_path, monkeypatch):
     docs = [(i, f"{i} {QUESTION}" if i % 2 else "nothing of the kind") for i in range(6)]
     monkeypatch.setattr(dc, "BLOCK_WINDOWS", 5)

@@ -5,9 +5,9 @@ template.  Windows of eight template words are hashed and joined with those of
 the benchmark.  Every window has two hashes: one keeps names as lower-case words
 and finds copies in any case, the other takes every capitalised word for a name
 and finds copies with other names.  Where a document follows a question's template, the values in
-its placeholders are compared: a re-parameterised copy puts the same new value
-wherever the question repeats one, while chance likeness does not.  All of it
-is DataFrame operations.
+its placeholders are compared: a re-parameterised copy mostly puts the same new
+value wherever the question repeats one, while chance likeness does not.  All of
+it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tidepool.session import read_table, run_dir
 WINDOW = 8
 #: Share of a question's windows that a document must hold.
 LEAST_COVER = 0.5
+#: From this share on, repeated values may meet different ones: small numbers are often equal by chance.
+HIGH_COVER = 0.8
 #: Benchmark windows that are broadcast at once; more are joined block by block.
 BLOCK_WINDOWS = 1_000_000
 UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s ms min h hr hrs % usd eur percent inches feet foot yards miles meters metres "
@@ -100,12 +102,24 @@ def slots(text: Column) -> Column:
 def _met(shift: Column) -> Column:
     """Placeholders of the question in windows that were found, with the document's word there."""
     inside = F.filter("item_slots", lambda s: F.exists("places", lambda p: s["place"].between(p, p + WINDOW - 1)))
-    return F.transform(inside, lambda s: F.struct(s["value"].alias("asked"), F.get("words", s["place"] + shift).alias("found")))
+    return F.transform(inside, lambda s: F.struct(s["place"], s["value"].alias("asked"), F.get("words", s["place"] + shift).alias("found")))
 
 
-def _consistent(met: Column) -> Column:
-    """Whether each value of the question always meets one value of the document."""
-    return F.size(F.array_distinct(met)) == F.size(F.array_distinct(met["asked"]))
+def _counted(met: Column) -> Column:
+    """Those of the windows found that count, judged by the values in ``met``.
+
+    All count if repeated values mostly agree, or if nearly the whole question
+    is there.  Otherwise windows with their original values count.  None does if
+    several values stay at one mention and change at another.
+    """
+    pairs = F.array_distinct(F.transform(met, lambda m: F.struct(m["asked"], m["found"])))
+    agree = F.size(met) - F.size(pairs)
+    disagree = F.size(pairs) - F.size(F.array_distinct(met["asked"]))
+    changed = F.filter(met, lambda m: m["asked"] != m["found"])
+    torn = F.size(F.array_intersect(changed["asked"], F.filter(met, lambda m: m["asked"] == m["found"])["asked"]))
+    original = F.filter("places", lambda p: ~F.exists(changed["place"], lambda c: c.between(p, p + WINDOW - 1)))
+    return (F.when(disagree <= agree, F.col("places")).when(torn > 1, F.slice("places", 1, 0))
+            .when(F.size("places") >= HIGH_COVER * F.col("windows"), F.col("places")).otherwise(original))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, id_col: str = "doc_id",
@@ -144,8 +158,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, id_col: str =
     asked = items.select("item_id", slots(F.col("text")).alias("item_slots")).dropDuplicates(["item_id"])
     same = F.forall("item_slots", lambda s: F.coalesce(F.get("words", s["place"] + F.col("shift")) == s["value"], F.lit(False)))
     return (aligned.join(candidates, ["row_key", "item_id"]).join(values, "row_key").join(asked, "item_id")
-            .filter(_consistent(_met(F.col("shift"))))
-            .select("row_key", id_col, "item_id", "windows", same.alias("same"), F.explode("places").alias("place"))
+            .withColumn("counted", _let(_met(F.col("shift")), _counted))
+            .select("row_key", id_col, "item_id", "windows", same.alias("same"), F.explode("counted").alias("place"))
             .groupBy("row_key", id_col, "item_id", "windows")
             .agg(F.count_distinct("place").alias("n"), F.max("same").alias("same"))
             .select(id_col, "item_id", (F.col("n") / F.col("windows")).alias("cover"),
