@@ -52,6 +52,16 @@ def test_repeated_values_may_disagree(spark, tmp_path):
     assert set(found) == {(1, 10), (2, 10), (3, 11)} and kept == [4]
 
 
+def test_short_questions_and_scripts_without_blanks(spark, tmp_path):
+    # Made up for the test.
+    chinese = "小明有3个苹果,他吃了2个,还剩几个?"
+    docs = [(1, "Quiz: what is 17 times 24? Think."), (2, "What is 18 times 24?"), (3, f"题目:{chinese.replace('3', '5')}请回答。"),
+            (4, "Yes, it is."), (5, "yes"), (6, "一加一等于几?好"), (7, "小明有很多朋友。"), (8, None), (9, "?")]
+    found, kept = leaks(spark, tmp_path, docs, [(10, "What is 17 times 24?"), (11, chinese), (12, "Yes"), (13, "一加一等于几"), (14, "!")])
+    assert set(found) == {(1, 10), (3, 11), (5, 12), (6, 13)} and kept == [2, 4, 7, 8, 9]
+    assert found[3, 11].reworded and not found[1, 10].reworded
+
+
 def test_blocks_give_the_same(spark, tmp_path, monkeypatch):
     docs = [(i, f"{i} {QUESTION}" if i % 2 else "nothing of the kind") for i in range(6)]
     monkeypatch.setattr(dc, "BLOCK_WINDOWS", 5)

@@ -6,8 +6,9 @@ the benchmark.  Every window has two hashes: one keeps names as lower-case words
 and finds copies in any case, the other takes every capitalised word for a name
 and finds copies with other names.  Where a document follows a question's template, the values in
 its placeholders are compared: a re-parameterised copy mostly puts the same new
-value wherever the question repeats one, while chance likeness does not.  All of
-it is DataFrame operations.
+value wherever the question repeats one, while chance likeness does not.
+Questions of fewer than eight words are sought word for word.
+All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -34,15 +35,19 @@ UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s ms min h hr hrs % usd eur per
 _NAME, _UNIT = "\ue001", "\ue002"
 #: Placeholders in a window, at most, if names are among them: more would fit any heading.
 MOST_PLACEHOLDERS = 5
+#: Questions of fewer words match only a text that holds nothing else: they are part of ordinary language.
+LEAST_PHRASE = 3
 _UNITS = r"(?i)([0-9])\x20?(?=(?:" + "|".join(UNITS.split()) + r")(?![0-9\p{L}]))"
 _INSIDE_NUMBER = r"[.,](?<=[0-9].)(?=[0-9])"
-_BETWEEN_WORDS = r"[^0-9A-Za-z%\u00AA-\u1FFF\u2C00-\u2FFF\u3040-\uFFFF]+"
+_BETWEEN_WORDS = r"[^0-9A-Za-z%\u00AA-\u1FFF\u2C00-\u2FFF\u3040-\uFEFE\uFF10-\uFF19\uFF21-\uFF3A\uFF41-\uFF5A\uFF66-\uFFDC]+"
+#: Scripts without blanks between words (Thai, Lao, Burmese, Khmer, Kana, Han): each character counts as a word.
+_NO_BLANKS = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]"
 
 
 def _words(text: Column) -> Column:
     """Words of a text with units marked."""
     return F.array_remove(F.split(F.regexp_replace(
-        F.regexp_replace(text, _INSIDE_NUMBER, ""), _UNITS, f"$1 {_UNIT}"), _BETWEEN_WORDS), "")
+        F.regexp_replace(F.regexp_replace(text, _NO_BLANKS, " $0 "), _INSIDE_NUMBER, ""), _UNITS, f"$1 {_UNIT}"), _BETWEEN_WORDS), "")
 
 
 def _is_value(word: Column) -> Column:
@@ -93,6 +98,31 @@ def template_windows(texts: DataFrame, keep: list[str | Column], text_col: str =
     return windows.select(*kept, F.posexplode("hashes").alias("named", "hash"))
 
 
+def _phrases(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words."""
+    runs = F.greatest(F.size(words) - (length - 1), F.lit(0))
+    if length < LEAST_PHRASE:
+        runs = F.when(F.size(words) == length, F.lit(1)).otherwise(F.lit(0))
+    return F.transform(F.slice(words, 1, runs), lambda _, i: F.xxhash64(F.slice(words, i + 1, length)))
+
+
+def _lower_words(text: Column) -> Column:
+    return F.transform(_words(F.coalesce(text, F.lit(""))), F.lower)
+
+
+def _verbatim(docs: DataFrame, items: DataFrame, id_col: str) -> DataFrame | None:
+    """Documents that hold all words of an item in a row; None if there are no items."""
+    phrases = items.select("item_id", _lower_words(F.col("text")).alias("words")).select(
+        "item_id", F.size("words").alias("length"), F.xxhash64("words").alias("hash"))
+    lengths = [r.length for r in phrases.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    hashes = _let(_lower_words(F.col("text")), lambda w: F.array_distinct(F.concat(*(_phrases(w, n) for n in lengths))))
+    return (docs.select(F.col(id_col), row_key(id_col).alias("row_key"), F.explode(hashes).alias("hash"))
+            .join(F.broadcast(phrases), "hash")
+            .select(id_col, "item_id", F.lit(1.0).alias("cover"), F.lit(False).alias("reworded"), "row_key").distinct())
+
+
 def slots(text: Column) -> Column:
     """The placeholders of a text's template: an array of (place, value, named)."""
     return F.filter(F.transform(_words(text), lambda w, i: F.when(_is_value(w) | _is_name(w), F.struct(
@@ -130,11 +160,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, id_col: str =
     folder for tables in between.  Returns ``id_col``, ``item_id``, ``cover`` (share
     of the item's windows found), ``reworded`` (true if placeholders hold other
     values) and ``row_key``, which :func:`row_key` gives for the same row.
-    Null and short texts match nothing.  Equal rows give equal keys, so that
+    Null texts and texts without words match nothing.  Equal rows give equal keys, so that
     a document row that is repeated is reported once.
     """
     spark = docs.sparkSession
-    items = benchmark.filter(F.size(_words(F.col("text"))) >= WINDOW).dropDuplicates(["item_id"])
+    items = benchmark.filter(F.size(_words(F.col("text"))) > 0).dropDuplicates(["item_id"])
     crowd = F.size(F.filter("item_slots", lambda s: s["place"].between(F.col("place"), F.col("place") + WINDOW - 1)))
     (template_windows(items, ["item_id", slots(F.col("text")).alias("item_slots")])
      .filter((F.col("named") == 0) | (crowd <= MOST_PLACEHOLDERS))
@@ -157,14 +187,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, id_col: str =
               .select("row_key", F.col(id_col), F.transform(_words(F.col("text")), F.lower).alias("words")).dropDuplicates(["row_key"]))
     asked = items.select("item_id", slots(F.col("text")).alias("item_slots")).dropDuplicates(["item_id"])
     same = F.forall("item_slots", lambda s: F.coalesce(F.get("words", s["place"] + F.col("shift")) == s["value"], F.lit(False)))
-    return (aligned.join(candidates, ["row_key", "item_id"]).join(values, "row_key").join(asked, "item_id")
-            .withColumn("counted", _let(_met(F.col("shift")), _counted))
-            .select("row_key", id_col, "item_id", "windows", same.alias("same"), F.explode("counted").alias("place"))
-            .groupBy("row_key", id_col, "item_id", "windows")
-            .agg(F.count_distinct("place").alias("n"), F.max("same").alias("same"))
-            .select(id_col, "item_id", (F.col("n") / F.col("windows")).alias("cover"),
-                    (~F.col("same")).alias("reworded"), "row_key")
-            .filter(F.col("cover") >= least_cover))
+    leaks = (aligned.join(candidates, ["row_key", "item_id"]).join(values, "row_key").join(asked, "item_id")
+             .withColumn("counted", _let(_met(F.col("shift")), _counted))
+             .select("row_key", id_col, "item_id", "windows", same.alias("same"), F.explode("counted").alias("place"))
+             .groupBy("row_key", id_col, "item_id", "windows")
+             .agg(F.count_distinct("place").alias("n"), F.max("same").alias("same"))
+             .select(id_col, "item_id", (F.col("n") / F.col("windows")).alias("cover"),
+                     (~F.col("same")).alias("reworded"), "row_key")
+             .filter(F.col("cover") >= least_cover))
+    verbatim = _verbatim(docs, items.join(total, "item_id", "left_anti"), id_col)
+    return leaks if verbatim is None else leaks.unionByName(verbatim)
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
