@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.ordering import numbered, stored
 from tidepool.operators.positions import with_position
 
 #: Nodes that share a parent.
@@ -79,11 +80,6 @@ def fold(digest: str, before: Sequence[str], after: Sequence[str]) -> str:
     return digest
 
 
-def _stored(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def _in_blocks(nodes: DataFrame, height: int) -> DataFrame:
     return nodes.withColumn("block", F.expr(f"slot div {FAN ** height}"))
 
@@ -98,7 +94,7 @@ def _levels_above(nodes: DataFrame, height: int, folder: str) -> list[DataFrame]
     while not found or not found[-1].filter("slot > 0").isEmpty():
         below = found[-1] if found else nodes.select("tree", "slot", "digest")
         tops = _in_blocks(below, height).groupBy("tree", "block").applyInPandas(top, NODE)
-        found.append(_stored(tops, f"{folder}/{len(found)}"))
+        found.append(stored(tops, f"{folder}/{len(found)}"))
     return found
 
 
@@ -150,21 +146,16 @@ def manifest(rows: DataFrame, folder: str, columns: Sequence[str], group: str, o
     ``folded_root`` and ``verified``.  An empty table has no root and no rows.
     """
     read = [(received or {}).get(c, c) for c in columns]
-    leaves = _stored(rows.select(
+    leaves = stored(rows.select(
         F.col(group).alias("source"), F.col(order).alias("position"), row_digest(columns).alias("digest"),
         row_digest(read).alias("received")), f"{folder}/leaves")
-    ordering = ["source", "position", "digest"]
-    placed = _stored(leaves.repartitionByRange(*ordering).sortWithinPartitions(*ordering).select(
-        field(F.col("source")).alias("tree"), F.col("position").cast("string").alias("id"), "digest", "received",
-        F.monotonically_increasing_id().alias("place")), f"{folder}/placed")
-
-    # The upper half of a place is its partition, so counts by partition give positions without a sort by source.
-    leaves = with_position(placed, ["tree"], ["place"], F.shiftright("place", 33), "slot").withColumn("slot", F.col("slot") - 1)
-    groups = with_position(placed.groupBy("tree").agg(F.min("place").alias("first")), [], ["first"],
+    leaves = numbered(leaves.select("*", field(F.col("source")).alias("tree"), F.col("position").cast("string").alias("id")),
+                      "tree", ["source", "position", "digest"], f"{folder}/placed")
+    groups = with_position(leaves.groupBy("tree").agg(F.min("place").alias("first")), [], ["first"],
                            F.shiftright("first", 33), "rank")
 
     subtrees = _levels_above(leaves, height, f"{folder}/subtrees")
-    subroots = _stored(subtrees[-1].join(groups, "tree").select(
+    subroots = stored(subtrees[-1].join(groups, "tree").select(
         F.lit("").alias("tree"), (F.col("rank") - 1).alias("slot"), "digest", F.col("tree").alias("name")), f"{folder}/subroots")
     tops = _levels_above(subroots, height, f"{folder}/tops")
 
@@ -178,7 +169,7 @@ def manifest(rows: DataFrame, folder: str, columns: Sequence[str], group: str, o
     for nodes in subtrees[-2::-1]:
         outer = _paths_below(nodes, outer, height)
 
-    return _verified_leaves(leaves, _stored(outer, f"{folder}/outer"), height).select(
+    return _verified_leaves(leaves, stored(outer, f"{folder}/outer"), height).select(
         F.col("id").cast(rows.schema[order].dataType).alias(order), "leaf", "before", "after", "subroot", "root",
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
 
