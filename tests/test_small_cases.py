@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidepool.operators.positions import seq_bucket, with_position
+from tidepool.operators import history
+from tidepool.operators.positions import time_bucket
 from tidepool.plans import ad_clicks, documents, goods, orders, transactions, visits
 
 
@@ -221,13 +223,35 @@ def test_splitting_busy_cards_changes_no_feature(spark):
     import os
     from compare import rows_of
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    txn = transactions.flow(spark, base)
-    forced = {"busy_rows": 0, "chunk_seconds": 2 * 86400}
+    txn = transactions.stored_flow(spark, base)
     for job in (transactions.previous_transaction_features, transactions.same_merchant_counts,
-                transactions.card_active_hours, transactions.amount_deviation_features,
-                transactions.card_trend_ratios, transactions.card_trailing_amount_features,
+                transactions.amount_deviation_features, transactions.card_trend_ratios,
                 transactions.card_trailing_row_features, transactions.per_transaction_features):
-        assert rows_of(job(txn, **forced)) == rows_of(job(txn)), job.__name__
+        assert rows_of(job(txn, block_rows=40)) == rows_of(job(txn)), job.__name__
+
+
+def test_no_window_group_holds_a_busy_card(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 10 = 0, id % 97, -1) AS card", "id * 60 AS secs", "id",
+                                          "timestamp_seconds(id * 60) AS at")
+    blocks = history.row_blocks(rows, ["card"], ["at", "id"], time_bucket("at"), back=30, size=1000)
+    assert blocks.groupBy("card", "block").count().agg({"count": "max"}).first()[0] == 1030
+    assert blocks.filter("own").count() == 30_000
+
+
+def test_trailing_frames_equal_a_plain_search(spark):
+    import random
+    choose = random.Random(5)
+    data = [(choose.choice("ab"), choose.randrange(-9000, 90_000), choose.choice([None, 1, 2, 5])) for _ in range(400)]
+    points = [(choose.choice("abc"), choose.choice([0, 3600, 7200, 90_000, *[choose.randrange(-9000, 99_000) for _ in range(9)]]), i)
+              for i in range(300)]
+    measures = [history.Measure(f, "n", {f"{f}_{h}": h for h in (1, 2, 24)}) for f in ("sum", "count", "max", "min")]
+    found = history.trailing(spark.createDataFrame(data, "k string, secs long, n int"),
+                             spark.createDataFrame(points, "k string, secs long, id int"), ["k"], ["id"], measures)
+    expected = {}
+    for k, s, i in points:
+        frames = {h: [n for k2, s2, n in data if k2 == k and s - h * 3600 <= s2 < s and n is not None] for h in (1, 2, 24)}
+        expected[i] = (i, *[f(v) if v or f is len else None for f in (sum, len, max, min) for v in frames.values()])
+    assert {r.id: tuple(r) for r in found.collect()} == expected
 
 
 def _txn_line(date="20240301 10:00:00.100", pan="6200000000000001", country="156", fields=43, pad=""):

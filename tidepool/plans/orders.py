@@ -128,17 +128,30 @@ def order_allowed_lateness(df: DataFrame, batches=arrival_second) -> DataFrame:
 def order_sessions(df: DataFrame, gap_s: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Money per user session; rows at most ``gap_s`` apart in event time share a session.
 
-    Spark's session window closes a session at ``last + gap`` exclusive, so a
-    gap one microsecond wider makes an exact ``gap_s`` difference merge.
+    Sessions are found inside each hour of a user first.  Only an hour's first
+    and last session can go on in a neighbouring hour, so at most two small
+    rows per user and hour are stitched together over the user's history.
     """
-    rows = with_event_ts(df)
-    sw = F.session_window("event_ts", f"{gap_s * 1_000_000 + 1} microseconds")
-    return (rows.groupBy("user_id", sw.alias("s"))
-            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("_last"),
-                 F.count(F.lit(1)).alias("orders"), F.sum("money").alias("money_sum"))
-            .select("user_id", "session_start",
-                    (F.col("_last") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
-                    "orders", "money_sum"))
+    gap = F.lit(gap_s * 1_000_000)
+
+    def numbered(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+        """``rows`` with ``session``, which rises by one after each pause longer than the gap."""
+        ordered = Window.partitionBy(*keys).orderBy(first)
+        pause = F.unix_micros(first) - F.lag(F.unix_micros(last)).over(ordered) > gap
+        return rows.withColumn("pause", F.coalesce(pause.cast("int"), F.lit(0))).withColumn(
+            "session", F.sum("pause").over(ordered)).drop("pause")
+
+    total = [F.min("session_start").alias("session_start"), F.max("last").alias("last"),
+             F.sum("orders").alias("orders"), F.sum("money").alias("money")]
+    hour = ["user_id", "hour"]
+    rows = with_event_ts(df).select("user_id", F.date_trunc("hour", "event_ts").alias("hour"), F.col("event_ts").alias("session_start"),
+                                    F.col("event_ts").alias("last"), F.lit(1).alias("orders"), "money")
+    parts = numbered(rows, hour, "session_start", "last").groupBy(*hour, "session").agg(*total)
+    parts = parts.withColumn("inside", (F.col("session") > 0) & (F.col("session") < F.max("session").over(Window.partitionBy(*hour))))
+    edges = numbered(parts.filter("NOT inside"), ["user_id"], "session_start", "last").groupBy("user_id", "session").agg(*total)
+    found = parts.filter("inside").select("user_id", "session_start", "last", "orders", "money").unionByName(edges.drop("session"))
+    return found.select("user_id", "session_start", (F.col("last") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
+                        "orders", F.col("money").alias("money_sum"))
 
 
 # ---------------------------------------------------------------- count windows

@@ -16,9 +16,10 @@ Pipeline:
   counts, hourly and daily rollups.  :func:`transaction_features` puts them
   together for training samples or for scoring.
 
-Per-card windows sort each card's history once; hourly and daily rollups
-aggregate first (partial aggregation), so their windows run over at most one
-row per card and hour or day.
+No task holds the whole history of a card: frames of rows are read in blocks,
+frames of time by the hour (``operators/history.py``).  Hourly and daily
+rollups aggregate first, so their windows run over at most one row per card
+and hour or day.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tidepool.session import cut_lineage, read_back, read_table, run_dir
+from tidepool.operators.history import BLOCK_ROWS, Measure, row_blocks, spread, trailing
+from tidepool.operators.positions import time_bucket
+from tidepool.session import read_back, read_table, run_dir
 
 # The 43 fields of a transaction line, in file order.
 TXN_COLUMNS = [
@@ -46,6 +49,9 @@ FLOW_PREFIX = "flow/"
 REPORT_PREFIX = "black/"
 HOME = "156"
 KEY = ["SD_PAN", "DD_DATE", "SD_TRACE_NBR"]
+# The fields that features are made of.
+FEATURE_FIELDS = [*KEY, "MD_TRAN_AMT1", "MD_TRAN_AMT3", "SD_ORIG_CRNCY_CDE", "SD_RETL_ID", "SD_ORIG_WIR_CNTRY_CDE",
+                  "SD_RETL_SIC_CDE", "SD_TRAN_CDE_CAT", "SD_CITYNO"]
 
 # Risk rules: country and merchant-code lists (codes compare as text).
 HIGH_RISK_COUNTRIES_A = ["840", "372", "250"]
@@ -133,14 +139,16 @@ def _amount(col: str) -> Column:
     return F.when(F.col(col) == "", F.lit(0).cast("decimal(18,2)")).otherwise(F.col(col).try_cast("decimal(18,2)"))
 
 
-def transactions(lines: DataFrame, prefix: str = FLOW_PREFIX) -> DataFrame:
-    """De-duplicated valid transactions with typed helper columns.
+def transactions(lines: DataFrame, prefix: str = FLOW_PREFIX, fields: list[str] = FEATURE_FIELDS) -> DataFrame:
+    """De-duplicated valid transactions: the given ``fields`` and typed helper columns.
 
     ``secs`` is whole epoch seconds, ``amt`` the authorised amount
     (``MD_TRAN_AMT3``, empty as 0) and ``purchase`` that amount for purchases
     (category ``PU``), else null.
     """
-    df = one_per_key(parse_lines(lines, prefix, keep_source=True)).drop("file_name", "line_no")
+    needed = parse_lines(lines, prefix, keep_source=True).select(
+        "file_name", "line_no", *fields, "txn_ts", "LOCAL_DATE", "LOCAL_TIME")
+    df = one_per_key(needed).drop("file_name", "line_no")
     return (df.withColumn("secs", F.unix_seconds("txn_ts"))
             .withColumn("amt", _amount("MD_TRAN_AMT3"))
             .withColumn("purchase", F.when(F.col("SD_TRAN_CDE_CAT") == "PU", F.col("amt"))))
@@ -180,108 +188,30 @@ def conditional_amount_measures(txn: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per-transaction windows
 
-# Cards with more rows than this are split into time chunks for their windows.
-BUSY_CARD_ROWS = 200_000
-CHUNK_SECONDS = 7 * DAY
-# Every frame reaches at most 30 days or 30 rows back.
-HALO_SECONDS = 30 * DAY
-HALO_ROWS = 30
+def card_blocks(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Transactions in window groups that hold the 30 rows before each of their own rows."""
+    return row_blocks(txn, ["SD_PAN"], ["txn_ts", "SD_TRACE_NBR"], time_bucket("txn_ts"), max(ROW_SIZES), block_rows)
 
 
 def card_rows() -> Window:
-    return Window.partitionBy("SD_PAN", "_chunk").orderBy("txn_ts", "SD_TRACE_NBR")
-
-
-def card_secs() -> Window:
-    return Window.partitionBy("SD_PAN", "_chunk").orderBy("secs")
-
-
-def split_busy_cards(txn: DataFrame, busy_rows: int = BUSY_CARD_ROWS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Give every row a window group ``_chunk`` so that no card's history lands in one task.
-
-    A card with more than ``busy_rows`` rows is cut into ``chunk_seconds``-wide
-    time chunks; other cards stay whole (chunk -1).  Each row is *own* in its
-    chunk (``_own``) and is copied, as context only, into later chunks of its
-    card when it lies within ``HALO_SECONDS`` of their start or among the
-    ``HALO_ROWS`` rows before their first row.  Every trailing frame (at most
-    30 days or 30 rows) of an own row then lies inside its chunk, so windows
-    over ``(card, chunk)`` give exact results for own rows.  Positions come from
-    the bucketed positional helper, so the split itself is skew-safe.  One
-    small aggregation first checks whether any card is busy at all.
-    """
-    from tidepool.operators.positions import time_bucket, with_position
-
-    counts = txn.groupBy("SD_PAN").agg(F.count(F.lit(1)).alias("_card_rows"))
-    if not counts.where(F.col("_card_rows") > busy_rows).limit(1).collect():
-        # No busy card: every card is one window group and no context copies are needed.
-        return (txn.withColumn("_chunk", F.lit(-1).cast("bigint")).withColumn("_pos", F.lit(None).cast("bigint"))
-                .withColumn("_own", F.lit(True)))
-    tagged = txn.join(counts, "SD_PAN").withColumn("_busy", F.col("_card_rows") > busy_rows).drop("_card_rows")
-    calm = (tagged.where(~F.col("_busy")).drop("_busy")
-            .withColumn("_chunk", F.lit(-1).cast("bigint")).withColumn("_pos", F.lit(None).cast("bigint"))
-            .withColumn("_own", F.lit(True)))
-    hot = with_position(tagged.where("_busy").drop("_busy"), ["SD_PAN"], ["txn_ts", "SD_TRACE_NBR"],
-                        time_bucket("txn_ts", 3600), "_pos")
-    hot = hot.withColumn("_chunk", F.floor(F.col("secs") / chunk_seconds).cast("bigint"))
-    own = hot.withColumn("_own", F.lit(True))
-    ahead = -(-HALO_SECONDS // chunk_seconds)
-    later = F.filter(F.sequence(F.col("_chunk") + 1, F.col("_chunk") + ahead),
-                     lambda j: F.col("secs") >= j * chunk_seconds - HALO_SECONDS)
-    time_halo = hot.withColumn("_chunk", F.explode(later))
-    first = hot.groupBy("SD_PAN", "_chunk").agg(F.min("_pos").alias("_p0"))
-    wanted = first.select("SD_PAN", F.col("_chunk").alias("_to"),
-                          F.explode(F.sequence(F.col("_p0") - HALO_ROWS, F.col("_p0") - 1)).alias("_pos"))
-    row_halo = (hot.join(wanted, ["SD_PAN", "_pos"])
-                .where(F.col("_to") != F.col("_chunk")).withColumn("_chunk", F.col("_to")).drop("_to"))
-    halo = time_halo.unionByName(row_halo).dropDuplicates(["SD_PAN", "_chunk", "_pos"]).withColumn("_own", F.lit(False))
-    return calm.unionByName(own).unionByName(halo)
-
-
-def own_rows(df: DataFrame) -> DataFrame:
-    """Keep each transaction's own row (drop halo copies and chunk helpers)."""
-    return df.where("_own").drop("_own", "_chunk", "_pos")
+    return Window.partitionBy("SD_PAN", "block").orderBy("txn_ts", "SD_TRACE_NBR")
 
 
 def _prev_rows(n: int) -> Window:
     return card_rows().rowsBetween(-n, -1)
 
 
-def _upto(offset: int) -> Window:
-    """The card's rows with whole seconds up to ``s0 + offset`` (a running frame)."""
-    return card_secs().rangeBetween(Window.unboundedPreceding, offset)
-
-
-def trailing_sum_count(value: Column, h: int) -> tuple[Column, Column]:
-    """Sum and count of non-null ``value`` over ``[s0 - h, s0 - 1]``.
+def time_frames(txn: DataFrame, *measures: Measure) -> DataFrame:
+    """``measures`` over each card's earlier transactions, the current second left out; keeps ``secs``."""
+    return trailing(txn, txn, ["SD_PAN"], [*KEY, "secs"], measures)
 
-    Both are differences of two running totals (up to ``s0 - 1`` and up to
-    ``s0 - h - 1``).  Spark keeps running frames incrementally, so the cost is
-    linear in a card's history however long the horizon; the sum is exact for
-    decimals and null when the frame holds no value.
-    """
-    n = F.count(value).over(_upto(-1)) - F.count(value).over(_upto(-h - 1))
-    total = (F.coalesce(F.sum(value).over(_upto(-1)), F.lit(0))
-             - F.coalesce(F.sum(value).over(_upto(-h - 1)), F.lit(0)))
-    return F.when(n > 0, total), n
-
-
-def trailing_sum_count_columns() -> list[Column]:
-    p = F.col("purchase")
-    cols = []
-    for h, label in TIME_HORIZONS:
-        total, n = trailing_sum_count(p, h)
-        cols += [total.cast("decimal(28,2)").alias(f"purchase_sum_{label}"), n.alias(f"purchase_count_{label}")]
-    return cols
 
+def amount_measures(horizons: list[tuple[int, str]] = TIME_HORIZONS) -> list[Measure]:
+    return [Measure(f, "purchase", {f"purchase_{f}_{label}": h // 3600 for h, label in horizons})
+            for f in ("sum", "count", "max")]
 
-def purchase_maxima(t: DataFrame) -> DataFrame:
-    return trailing_extremes(t, "purchase", TIME_HORIZONS, {"purchase_max": "max"})
 
-
-def active_hours(t: DataFrame) -> DataFrame:
-    ext = trailing_extremes(t, "LOCAL_TIME", [(30 * DAY, "30d")], {"earliest_time": "min", "latest_time": "max"})
-    return ext.select(*KEY, F.col("earliest_time_30d").alias("earliest_time"),
-                      F.col("latest_time_30d").alias("latest_time"))
+ACTIVE_HOURS = [Measure("min", "LOCAL_TIME", {"earliest_time": 720}), Measure("max", "LOCAL_TIME", {"latest_time": 720})]
 
 
 def trailing_row_columns() -> list[Column]:
@@ -306,129 +236,50 @@ def previous_event_columns() -> list[Column]:
             ((c == HOME) == (prev_c == HOME)).alias("same_home_abroad")]
 
 
-def with_same_value_rows(df: DataFrame, col: str, prefix: str, row_sizes=ROW_SIZES) -> DataFrame:
-    """Add same-value counts over row frames: the ``n`` previous rows plus the current one.
+def with_same_value_rows(rows: DataFrame, values: dict[str, str], row_sizes=ROW_SIZES) -> DataFrame:
+    """Add same-value counts over row frames of a block: the ``n`` previous rows plus the current one.
 
-    A frame's last non-null value is the first non-null of ``lag(v, 0..n)``;
-    the count adds up which of those equal it.  Frames are at most 31 rows, so
-    this is one set of ``lag`` columns and plain expressions over them, each
-    computed once.
-    """
-    w = card_rows()
-    width = max(row_sizes)
-    lag_names = [f"_{prefix}_l{k}" for k in range(width + 1)]
-    df = df.withColumns({name: (F.col(col) if k == 0 else F.lag(col, k).over(w)) for k, name in enumerate(lag_names)})
-    df = df.withColumns({f"_{prefix}_last{n}": F.coalesce(*[F.col(x) for x in lag_names[:n + 1]]) for n in row_sizes})
-    counts = {}
-    for n in row_sizes:
-        last = F.col(f"_{prefix}_last{n}")
-        hits = sum(F.coalesce(F.col(x) == last, F.lit(False)).cast("int") for x in lag_names[:n + 1])
-        counts[f"{prefix}_{n}t"] = F.when(last.isNull(), F.lit(0)).otherwise(hits).cast("int")
-    return df.withColumns(counts).drop(*lag_names, *[f"_{prefix}_last{n}" for n in row_sizes])
-
-
-def same_value_time_counts(txn: DataFrame, values: dict[str, str], days=SAME_VALUE_DAYS) -> DataFrame:
-    """Same-value counts over time frames, for several value columns at once.
-
-    For each ``prefix -> column`` and each ``d`` in ``days``: among the card's
-    rows with whole seconds in ``[s0 - d days, s0 - 1]``, how many share the
-    frame's last non-null value (0 when the frame holds none).
-
-    The last value is the newest non-null value before the current second (a
-    running maximum of ``(time, trace, value)``); it lies in the frame if its
-    second is not before the frame's start.  The count is a difference of
-    running counts per (card, value), read at the frame's two ends by probe
-    rows sorted into the same partition.  Every step is a linear pass, so
-    long horizons and busy cards cost no per-row frame lists.
+    For each ``prefix -> column``, how many rows of the frame hold its newest
+    non-null value; 0 if it has none.  The frame of the largest size is read
+    once, at most 31 rows; smaller ones are its first part.
     """
-    base = txn.select(*KEY, "_chunk", "_own", "secs", "txn_ts",
-                      *[F.col(c).cast("string").alias(f"v_{p}") for p, c in values.items()])
-    for p in values:
-        v = F.col(f"v_{p}")
-        base = base.withColumn(f"q_{p}", F.max(F.when(v.isNotNull(), F.struct(
-            "txn_ts", "SD_TRACE_NBR", v.alias("v"), "secs"))).over(_upto(-1)))
-    probe_type = "struct<SD_PAN:string,DD_DATE:string,SD_TRACE_NBR:string,tag:string>"
-    parts = []
-    for p in values:
-        edges = [F.struct(F.lit(f"{p}|hi").alias("tag"), (F.col("secs") - 1).alias("at"))] + [
-            F.struct(F.lit(f"{p}|{d}").alias("tag"), (F.col("secs") - d * DAY - 1).alias("at")) for d in days]
-        parts.append(base.where(F.col(f"q_{p}").isNotNull() & F.col("_own")).select(
-            "SD_PAN", "_chunk", F.lit(p).alias("series"), F.col(f"q_{p}.v").alias("v"),
-            F.explode(F.array(*edges)).alias("e"), *KEY)
-            .select("SD_PAN", "_chunk", "series", "v", F.col("e.at").alias("at"), F.lit(1).alias("kind"),
-                    F.struct(*KEY, F.col("e.tag").alias("tag")).alias("probe")))
-        parts.append(base.where(F.col(f"v_{p}").isNotNull()).select(
-            "SD_PAN", "_chunk", F.lit(p).alias("series"), F.col(f"v_{p}").alias("v"), F.col("secs").alias("at"),
-            F.lit(0).alias("kind"), F.lit(None).cast(probe_type).alias("probe")))
-    union = parts[0]
-    for df in parts[1:]:
-        union = union.unionByName(df)
-    running = (Window.partitionBy("SD_PAN", "_chunk", "series", "v").orderBy("at", "kind")
-               .rowsBetween(Window.unboundedPreceding, 0))
-    counted = (union.withColumn("n", F.sum(1 - F.col("kind")).over(running)).where(F.col("kind") == 1)
-               .select(*[F.col(f"probe.{k}").alias(k) for k in KEY], F.col("probe.tag").alias("tag"), "n"))
-    tags = [f"{p}|{e}" for p in values for e in ["hi", *days]]
-    per_txn = counted.groupBy(*KEY).agg(*[F.max(F.when(F.col("tag") == t, F.col("n"))).alias(t) for t in tags])
-    joined = base.where("_own").join(per_txn, KEY, "left")
-    out = []
-    for p in values:
-        q = F.col(f"q_{p}")
-        for d in days:
-            inside = q.isNotNull() & (q["secs"] >= F.col("secs") - d * DAY)
-            out.append(F.when(inside, F.col(f"`{p}|hi`") - F.col(f"`{p}|{d}`")).otherwise(F.lit(0))
-                       .cast("int").alias(f"{p}_{d}d"))
-    return joined.select(*KEY, *out)
-
-
-def trailing_extremes(t: DataFrame, value: str, horizons: list[tuple[int, str]], fns: dict[str, str]) -> DataFrame:
-    """Maxima and minima of ``value`` over ``[s0 - h, s0 - 1]`` per own row, in linear passes.
-
-    Every horizon is a whole number of hours, so with ``H`` the row's hour and
-    ``k = h / 1 h`` the frame is exactly: the rows of hour ``H`` before the
-    row's second (a running extreme inside the hour), the whole hours
-    ``H - k + 1 .. H - 1`` (a window over one aggregated row per card and hour,
-    bounded by time, not by rows), and the rows of hour ``H - k`` from second
-    ``s0 - h`` on (a suffix extreme read by a probe row placed in that hour).
-    ``fns`` maps output prefixes to ``"max"`` or ``"min"``; outputs are
-    ``{prefix}_{label}`` for each ``(seconds, label)`` horizon.
+    frame = card_rows().rowsBetween(-max(row_sizes), 0)
+    recent = F.reverse(F.collect_list(F.struct(*[F.col(c).alias(p) for p, c in values.items()])).over(frame))
+
+    def like_newest(found: Column) -> Column:
+        known = F.array_compact(found)
+        return F.size(F.filter(known, lambda v: v == known[0]))
+
+    counts = {f"{p}_{n}t": like_newest(F.slice(F.col("_recent")[p], 1, n + 1)) for p in values for n in row_sizes}
+    return rows.withColumn("_recent", recent).withColumns(counts).drop("_recent")
+
+
+def with_last_values(txn: DataFrame, values: dict[str, str]) -> tuple[DataFrame, list[Measure]]:
+    """Columns and measures that find the newest non-null value of each ``prefix -> column`` before a transaction."""
+    known = {f"known_{p}": F.when(F.col(c).isNotNull(), F.struct("txn_ts", "SD_TRACE_NBR", F.col(c).cast("string").alias("v")))
+             for p, c in values.items()}
+    span = max(SAME_VALUE_DAYS) * 24
+    return txn.withColumns(known), [Measure("max", f"known_{p}", {f"last_{p}": span}) for p in values]
+
+
+def same_value_time_counts(known: DataFrame, last: DataFrame, prefixes: list[str], days=SAME_VALUE_DAYS) -> DataFrame:
+    """Same-value counts over time frames: how many of the card's rows share the frame's last non-null value.
+
+    ``known`` has the columns of :func:`with_last_values`, ``last`` its
+    measures.  Rows are counted per card and value, so this is a look back over
+    the history of that pair.
     """
-    pick = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
-    hour = F.floor(F.col("secs") / 3600)
-    rows = t.select(*KEY, "_chunk", "_own", "secs", hour.alias("_h"), F.col(value).alias("_v"))
-    in_hour = Window.partitionBy("SD_PAN", "_chunk", "_h").orderBy("secs").rangeBetween(Window.unboundedPreceding, -1)
-    own = rows.where("_own").select(*KEY, "_chunk", "secs", "_h", *[
-        pick[fn][0]("_v").over(in_hour).alias(f"_in_{p}") for p, fn in fns.items()])
-    buckets = rows.groupBy("SD_PAN", "_chunk", "_h").agg(*[pick[fn][0]("_v").alias(f"_b_{p}") for p, fn in fns.items()])
-    by_hour = Window.partitionBy("SD_PAN", "_chunk").orderBy("_h")
-    whole = buckets.select("SD_PAN", "_chunk", "_h", *[
-        pick[fn][0](f"_b_{p}").over(by_hour.rangeBetween(-(h // 3600 - 1), -1)).alias(f"_w_{p}_{lbl}")
-        for p, fn in fns.items() for h, lbl in horizons if h >= 7200])
-    probe_type = "struct<SD_PAN:string,DD_DATE:string,SD_TRACE_NBR:string,tag:string>"
-    probes = own.select("SD_PAN", "_chunk", *KEY, F.explode(F.array(*[
-        F.struct(F.lit(lbl).alias("tag"), (F.col("_h") - h // 3600).alias("hb"), (F.col("secs") - h).alias("at"))
-        for h, lbl in horizons])).alias("e")).select(
-        "SD_PAN", "_chunk", F.col("e.hb").alias("_h"), F.col("e.at").alias("at"), F.lit(1).alias("kind"),
-        F.lit(None).cast(t.schema[value].dataType).alias("_v"), F.struct(*KEY, F.col("e.tag").alias("tag")).alias("probe"))
-    data = rows.select("SD_PAN", "_chunk", "_h", F.col("secs").alias("at"), F.lit(0).alias("kind"), "_v",
-                       F.lit(None).cast(probe_type).alias("probe"))
-    suffix = (Window.partitionBy("SD_PAN", "_chunk", "_h").orderBy(F.col("at").desc(), F.col("kind").asc())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    tails = (data.unionByName(probes)
-             .select("kind", "probe", *[pick[fn][0]("_v").over(suffix).alias(f"_t_{p}") for p, fn in fns.items()])
-             .where(F.col("kind") == 1)
-             .select(*[F.col(f"probe.{k}").alias(k) for k in KEY], F.col("probe.tag").alias("tag"),
-                     *[f"_t_{p}" for p in fns]))
-    per_txn = tails.groupBy(*KEY).agg(*[
-        F.max(F.when(F.col("tag") == lbl, F.col(f"_t_{p}"))).alias(f"_t_{p}_{lbl}") for p in fns for _, lbl in horizons])
-    joined = own.join(whole, ["SD_PAN", "_chunk", "_h"], "left").join(per_txn, KEY, "left")
-    out = []
-    for p, fn in fns.items():
-        for h, lbl in horizons:
-            parts = [F.col(f"_in_{p}"), F.col(f"_t_{p}_{lbl}")]
-            if h >= 7200:
-                parts.append(F.col(f"_w_{p}_{lbl}"))
-            out.append(pick[fn][1](*parts).alias(f"{p}_{lbl}"))
-    return joined.select(*KEY, *out)
+    def by_value(rows: DataFrame, column: str, *more: str) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(p).alias("series"), F.col(f"{column}_{p}.v").alias("value")) for p in prefixes]))
+        return rows.select("SD_PAN", "secs", *more, pairs.alias("pair")).select(
+            "SD_PAN", "secs", *more, "pair.*").filter("value IS NOT NULL")
+
+    frames = {f"n_{d}": d * 24 for d in days}
+    points = by_value(last, "last", *KEY[1:]).withColumn("card", F.col("SD_PAN"))
+    counted = trailing(by_value(known, "known"), points, ["SD_PAN", "series", "value"],
+                       ["card", *KEY[1:], F.col("series").alias("of")], [Measure("count", "SD_PAN", frames)])
+    return counted.groupBy(F.col("card").alias("SD_PAN"), *KEY[1:]).agg(*[
+        F.max(F.when(F.col("of") == p, F.col(f"n_{d}"))).cast("int").alias(f"{p}_{d}d") for p in prefixes for d in days])
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -444,56 +295,60 @@ def deviation_columns() -> list[Column]:
             _ratio(a - mu, sd).alias("amt_zscore")]
 
 
-def _time_mean(value: Column, h: int) -> Column:
-    total, n = trailing_sum_count(value, h)
-    return total.cast("double") / n
+def trend_time_columns() -> list[Column]:
+    """Ratios of mean purchases over days, from the columns of :func:`amount_measures`."""
+    mean = {d: F.col(f"purchase_sum_{d}d").cast("double") / F.col(f"purchase_count_{d}d") for d in (1, 7, 15)}
+    return [_ratio(mean[1], mean[7]).alias("ratio_1d_7d"), _ratio(mean[7], mean[15]).alias("ratio_7d_15d")]
+
 
+def trend_row_columns() -> list[Column]:
+    mean = {n: F.avg(F.col("purchase").cast("double")).over(_prev_rows(n)) for n in (1, 7, 15)}
+    return [_ratio(mean[1], mean[7]).alias("ratio_1t_7t"), _ratio(mean[7], mean[15]).alias("ratio_7t_15t")]
 
-def trend_columns() -> list[Column]:
-    p = F.col("purchase")
-    d = {n: _time_mean(p, n * DAY) for n in (1, 7, 15)}
-    t = {n: F.avg(p.cast("double")).over(_prev_rows(n)) for n in (1, 7, 15)}
-    return [_ratio(d[1], d[7]).alias("ratio_1d_7d"), _ratio(d[7], d[15]).alias("ratio_7d_15d"),
-            _ratio(t[1], t[7]).alias("ratio_1t_7t"), _ratio(t[7], t[15]).alias("ratio_7t_15t")]
 
+def _row_features(txn: DataFrame, columns: list[Column], block_rows: int) -> DataFrame:
+    return card_blocks(txn, block_rows).select("own", *KEY, *columns).filter("own").drop("own")
 
-def previous_transaction_features(txn: DataFrame, **split) -> DataFrame:
-    c = split_busy_cards(txn, **split)
-    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *previous_event_columns()))
 
+def previous_transaction_features(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    return _row_features(txn, previous_event_columns(), block_rows)
 
-def same_merchant_counts(txn: DataFrame, **split) -> DataFrame:
-    m = cut_lineage(split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID"))),
-                                     **split))
-    rows = own_rows(with_same_value_rows(m, "_m", "same_merchant")).select(
+
+def same_merchant_counts(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    m = txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
+    rows = with_same_value_rows(card_blocks(m, block_rows), {"same_merchant": "_m"}).filter("own").select(
         *KEY, *[f"same_merchant_{n}t" for n in ROW_SIZES])
-    return rows.join(same_value_time_counts(m, {"same_merchant": "_m"}), KEY)
+    known, measures = with_last_values(m, {"same_merchant": "_m"})
+    counts = same_value_time_counts(known, time_frames(known, *measures), ["same_merchant"])
+    return rows.join(counts, KEY, "left").fillna(0)
+
 
+def card_active_hours(txn: DataFrame) -> DataFrame:
+    return time_frames(txn, *ACTIVE_HOURS).drop("secs")
 
-def card_active_hours(txn: DataFrame, **split) -> DataFrame:
-    return active_hours(split_busy_cards(txn, **split))
 
+def amount_deviation_features(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    return _row_features(txn, deviation_columns(), block_rows)
 
-def amount_deviation_features(txn: DataFrame, **split) -> DataFrame:
-    c = split_busy_cards(txn, **split)
-    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *deviation_columns()))
 
+def card_trend_ratios(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    times = time_frames(txn, *amount_measures([(d * DAY, f"{d}d") for d in (1, 7, 15)])[:2])
+    return times.select(*KEY, *trend_time_columns()).join(_row_features(txn, trend_row_columns(), block_rows), KEY)
 
-def card_trend_ratios(txn: DataFrame, **split) -> DataFrame:
-    c = split_busy_cards(txn, **split)
-    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trend_columns()))
 
+def amount_columns() -> list[Column]:
+    """Sum, count and maximum for each horizon, as typed columns."""
+    kinds = {"sum": "decimal(28,2)", "count": "bigint", "max": "decimal(18,2)"}
+    return [F.col(f"purchase_{k}_{label}").cast(t).alias(f"purchase_{k}_{label}") for _, label in TIME_HORIZONS
+            for k, t in kinds.items()]
 
-def card_trailing_amount_features(txn: DataFrame, **split) -> DataFrame:
-    c = cut_lineage(split_busy_cards(txn, **split))
-    sums = own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trailing_sum_count_columns()))
-    cols = [f"purchase_{k}_{lbl}" for _, lbl in TIME_HORIZONS for k in ("sum", "count", "max")]
-    return sums.join(purchase_maxima(c), KEY).select(*KEY, *cols)
 
+def card_trailing_amount_features(txn: DataFrame) -> DataFrame:
+    return time_frames(txn, *amount_measures()).select(*KEY, *amount_columns())
 
-def card_trailing_row_features(txn: DataFrame, **split) -> DataFrame:
-    c = split_busy_cards(txn, **split)
-    return own_rows(c.select(*KEY, "_own", "_chunk", "_pos", *trailing_row_columns()))
+
+def card_trailing_row_features(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    return _row_features(txn, trailing_row_columns(), block_rows)
 
 
 # ---------------------------------------------------------------- hourly buckets
@@ -516,11 +371,10 @@ def hourly_rollup_features(txn: DataFrame) -> DataFrame:
     """Per (card, merchant, hour) bucket aggregates rolled over six horizons per card.
 
     Buckets hold max, count and sum of each hourly measure.  Rolled frames are
-    the card's buckets of the preceding hours (the current hour left out),
-    counting buckets, as the per-hour job always has.  Also the population
-    deviation of bucket purchase sums per card, and purchase count and sum per
-    (card, merchant) over the same horizons, and short-over-long ratios of the
-    per-bucket means.
+    the card's buckets of the preceding hours (the current hour left out);
+    rolled counts add up transactions.  Also the population deviation of bucket
+    purchase sums per card, purchase count and sum per (card, merchant) over
+    the same horizons, and short-over-long ratios of mean amounts.
     """
     measures = measure_columns()
     base = txn.select("SD_PAN", "SD_RETL_ID", F.date_trunc("hour", "txn_ts").alias("hour_start"),
@@ -537,13 +391,13 @@ def hourly_rollup_features(txn: DataFrame) -> DataFrame:
         w = card.rangeBetween(-h, -1)
         for m in HOURLY_MEASURES:
             cols += [F.max(f"{m}_max_hour").over(w).alias(f"{m}_max_card_{label}"),
-                     F.count(f"{m}_count_hour").over(w).alias(f"{m}_count_card_{label}"),
+                     F.coalesce(F.sum(f"{m}_count_hour").over(w), F.lit(0)).alias(f"{m}_count_card_{label}"),
                      F.sum(f"{m}_sum_hour").over(w).alias(f"{m}_sum_card_{label}")]
         cols.append(F.stddev_pop("consume_amt_sum_hour").over(w).alias(f"consume_amt_std_card_{label}"))
         wp = pair.rangeBetween(-h, -1)
-        cols += [F.count("consume_amt_count_hour").over(wp).alias(f"consume_amt_count_pair_{label}"),
+        cols += [F.coalesce(F.sum("consume_amt_count_hour").over(wp), F.lit(0)).alias(f"consume_amt_count_pair_{label}"),
                  F.sum("consume_amt_sum_hour").over(wp).alias(f"consume_amt_sum_pair_{label}")]
-    rolled = buckets.select("*", *cols)
+    rolled = spread(buckets, "SD_PAN").select("*", *cols)
     ratios = []
     for m in ("cash_amt", "consume_amt"):
         mean = {lbl: F.col(f"{m}_sum_card_{lbl}").cast("double") / F.col(f"{m}_count_card_{lbl}")
@@ -611,33 +465,32 @@ def card_merchant_daily_pairs(txn: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- training and scoring
 
-def per_transaction_features(txn: DataFrame, **split) -> DataFrame:
+def per_transaction_features(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All per-transaction history features, one row per transaction.
 
-    Busy cards are split into chunks with their context rows
-    (:func:`split_busy_cards`); window features share two sorts of each
-    (card, chunk) group, and time-frame same-value counts are linear passes
-    joined back on the transaction key.
+    One pass over blocks of rows, one over time frames and one that counts
+    repeated values; the three are joined on the transaction key.
     """
-    t = cut_lineage(split_busy_cards(txn.withColumn("_m", F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")))
-                                     .withColumn("_city", F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO"))),
-                                     **split))
+    txn = txn.withColumns({"_m": F.when(F.col("SD_RETL_ID") != "", F.col("SD_RETL_ID")),
+                           "_city": F.when(F.col("SD_CITYNO") != "", F.col("SD_CITYNO"))})
     same = {"same_purchase": "purchase", "same_city": "_city", "same_merchant": "_m"}
-    for p, col in same.items():
-        t = with_same_value_rows(t, col, p)
-    row_same = [F.col(f"{p}_{n}t") for p in same for n in ROW_SIZES]
-    cols = (row_same + previous_event_columns() + trailing_row_columns()
-            + deviation_columns() + trend_columns() + trailing_sum_count_columns())
-    measures = measure_columns()
+    rows = with_same_value_rows(card_blocks(txn, block_rows), same)
     geo = []
-    for m in ("china_amt", "abroad_amt", "high_risk_country_a_amt", "high_risk_mcc_a_amt"):
-        v = measures[m].cast("double")
-        for n in ROW_SIZES:
-            geo += [F.avg(v).over(_prev_rows(n)).alias(f"{m}_avg_{n}t"), F.max(v).over(_prev_rows(n)).alias(f"{m}_max_{n}t")]
-    out = own_rows(t.select(*KEY, "_own", "_chunk", "_pos", "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1",
-                            *cols, *geo))
-    return (out.join(active_hours(t), KEY, "left").join(purchase_maxima(t), KEY, "left")
-            .join(same_value_time_counts(t, same), KEY, "left"))
+    for m, rule in measure_columns().items():
+        if m in ("china_amt", "abroad_amt", "high_risk_country_a_amt", "high_risk_mcc_a_amt"):
+            v = rule.cast("double")
+            for n in ROW_SIZES:
+                geo += [F.avg(v).over(_prev_rows(n)).alias(f"{m}_avg_{n}t"), F.max(v).over(_prev_rows(n)).alias(f"{m}_max_{n}t")]
+    rows = rows.select(
+        "own", *KEY, "SD_RETL_ID", "txn_ts", "LOCAL_DATE", "MD_TRAN_AMT1", *[f"{p}_{n}t" for p in same for n in ROW_SIZES],
+        *previous_event_columns(), *trailing_row_columns(), *deviation_columns(), *trend_row_columns(), *geo,
+    ).filter("own").drop("own")
+
+    known, last_values = with_last_values(txn, same)
+    times = stored(time_frames(known, *amount_measures(), *ACTIVE_HOURS, *last_values), "time_frames")
+    counts = same_value_time_counts(known, times, list(same))
+    times = times.select(*KEY, *amount_columns(), "earliest_time", "latest_time", *trend_time_columns())
+    return rows.join(times, KEY).join(counts, KEY, "left").fillna(0, [f"{p}_{d}d" for p in same for d in SAME_VALUE_DAYS])
 
 
 def _fill_defaults(df: DataFrame) -> DataFrame:
@@ -780,6 +633,13 @@ def flow(spark: SparkSession, base: str) -> DataFrame:
     return transactions(txn_lines(spark, base))
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written once below the shared folder and read back."""
+    path = run_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return read_back(table.sparkSession, path, table.schema)
+
+
 def stored_flow(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned flow transactions written once below the shared folder and read back.
 
@@ -788,10 +648,7 @@ def stored_flow(spark: SparkSession, base: str) -> DataFrame:
     text lines for each and cuts the lineage, so a lost executor recomputes
     from the stored table rather than from the raw lines.
     """
-    txn = flow(spark, base)
-    path = run_dir(spark, "flow_transactions")
-    txn.write.parquet(path)
-    return read_back(spark, path, txn.schema)
+    return stored(flow(spark, base), "flow_transactions")
 
 
 def ingest_card_transactions_query(spark: SparkSession, base: str) -> DataFrame:
@@ -813,7 +670,7 @@ def conditional_amount_measures_query(spark: SparkSession, base: str) -> DataFra
 
 
 def previous_transaction_features_query(spark: SparkSession, base: str) -> DataFrame:
-    return previous_transaction_features(flow(spark, base))
+    return previous_transaction_features(stored_flow(spark, base))
 
 
 def same_merchant_counts_query(spark: SparkSession, base: str) -> DataFrame:
@@ -821,23 +678,23 @@ def same_merchant_counts_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def card_active_hours_query(spark: SparkSession, base: str) -> DataFrame:
-    return card_active_hours(flow(spark, base))
+    return card_active_hours(stored_flow(spark, base))
 
 
 def amount_deviation_features_query(spark: SparkSession, base: str) -> DataFrame:
-    return amount_deviation_features(flow(spark, base))
+    return amount_deviation_features(stored_flow(spark, base))
 
 
 def card_trend_ratios_query(spark: SparkSession, base: str) -> DataFrame:
-    return card_trend_ratios(flow(spark, base))
+    return card_trend_ratios(stored_flow(spark, base))
 
 
 def card_trailing_amount_features_query(spark: SparkSession, base: str) -> DataFrame:
-    return card_trailing_amount_features(flow(spark, base))
+    return card_trailing_amount_features(stored_flow(spark, base))
 
 
 def card_trailing_row_features_query(spark: SparkSession, base: str) -> DataFrame:
-    return card_trailing_row_features(flow(spark, base))
+    return card_trailing_row_features(stored_flow(spark, base))
 
 
 def card_merchant_hourly_buckets_query(spark: SparkSession, base: str) -> DataFrame:
@@ -1141,10 +998,10 @@ def _hourly_rollup_sql() -> str:
     for h, lbl in _HORIZONS_SQL:
         for m in _HOURLY_MEASURE_SQL:
             rolled += [f"max({m}_max_hour) OVER ({card.format(h=h)}) AS {m}_max_card_{lbl}",
-                       f"count({m}_count_hour) OVER ({card.format(h=h)}) AS {m}_count_card_{lbl}",
+                       f"coalesce(sum({m}_count_hour) OVER ({card.format(h=h)}), 0)::BIGINT AS {m}_count_card_{lbl}",
                        f"sum({m}_sum_hour) OVER ({card.format(h=h)}) AS {m}_sum_card_{lbl}"]
         rolled += [f"stddev_pop(consume_amt_sum_hour) OVER ({card.format(h=h)}) AS consume_amt_std_card_{lbl}",
-                   f"count(consume_amt_count_hour) OVER ({pair.format(h=h)}) AS consume_amt_count_pair_{lbl}",
+                   f"coalesce(sum(consume_amt_count_hour) OVER ({pair.format(h=h)}), 0)::BIGINT AS consume_amt_count_pair_{lbl}",
                    f"sum(consume_amt_sum_hour) OVER ({pair.format(h=h)}) AS consume_amt_sum_pair_{lbl}"]
     ratios = []
     for m in ("cash_amt", "consume_amt"):
