@@ -111,7 +111,8 @@ def ingest_card_transactions(lines: DataFrame, out_path: str, quarantine_path: s
 
     ``mode`` is the save mode (``"overwrite"`` replaces an earlier load).
     """
-    (parse_lines(lines).repartition("LOCAL_DATE")
+    # Rows of a date go together, but Spark splits dates that are too large for one task.
+    (parse_lines(lines).hint("rebalance", "LOCAL_DATE")
      .write.mode(mode).partitionBy("LOCAL_DATE").parquet(out_path))
     if quarantine_path:
         quarantine(lines).write.mode(mode).parquet(quarantine_path)
