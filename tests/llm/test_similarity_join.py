@@ -76,3 +76,22 @@ def test_one_of_each_class_stays(spark, tmp_path):
     kept = sj.one_of_each(frame, str(tmp_path / "o"))
     assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 9]
     assert sj.one_of_each(frame.limit(0), str(tmp_path / "e")).count() == 0
+
+
+def test_scripts_without_blanks_and_marks(spark, tmp_path):
+    rng = random.Random(4)
+    plain = "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(400))
+    changed = plain[:200] + "\u4dff" + plain[201:]
+    docs = [(1, plain), (2, changed), (3, "".join(rng.sample(plain, 400))), (4, "so it is \u2013 \u201cas they say\u201d"), (5, "so it is as they say")]
+    assert [(i, c) for i, c, _ in found(spark, docs, tmp_path / "a")] == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)]
+
+
+def test_long_unrelated_texts_are_pruned():
+    import pyarrow as pa
+
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)) for _ in range(12)]
+    texts.append(texts[0].replace("w1", "w2", 3))
+    rows = pa.RecordBatch.from_pydict({"row_key": list(range(13)), "id": list(range(13)), "text": texts})
+    hashes = [h for batch in sj.signatures(iter([rows])) for h in batch.column("hashes").to_pylist()]
+    assert sj.prune(tuple(range(13)), tuple(hashes), (0,) * 13) == [(12, 0)]

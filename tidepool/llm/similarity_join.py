@@ -17,23 +17,30 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidepool.llm.text import mix, pieces, runs, shingles
+from tidepool.llm.text import mix, pieces, runs, shingles, text_bytes
 from tidepool.session import read_table, run_dir
 
 THRESHOLD, TOLERANCE = 0.8, 1e-4
 BANDS, ROWS, STEP = 24, 6, 16
 #: Texts of a block, when hashes are compared and when shingles are.
 BLOCK, SHINGLE_BLOCK = 4096, 512
+#: Row keys that are broadcast, at most: about 100 MB.
+BROADCAST_KEYS = 4_000_000
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _ADDED = _rng.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
 
 
+#: Scripts whose words are not set apart: each character counts as a word.
+NO_BLANKS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
 @functools.cache
 def fewest_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> tuple[int, ...]:
     """After each step, the matches below which a pair is dropped.
@@ -54,11 +61,23 @@ def fewest_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -
     return tuple(least)
 
 
+def separated(texts: pa.Array) -> pa.Array:
+    """Texts with blanks around characters of scripts without blanks, and in place of dashes, quotes and other marks.
+
+    All these have three bytes or more in UTF-8; the rest of a text stays as it is.
+    """
+    data, _ = text_bytes(texts)
+    if not (data >= 0xE0).any():
+        return texts
+    texts = pc.replace_substring_regex(texts, NO_BLANKS, r" \1 ")
+    return pc.replace_substring_regex(texts, r"[^\x00-\x{7FF}\pL\pM\pN]+", " ")
+
+
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows of (row key, id, text): both keys with the text's key, MinHash bytes and band keys (null without words)."""
     names = ["row_key", "id", "text_key", "hashes", "bands"]
     for batch in batches:
-        for row, data, bounds in pieces(batch.column(2)):
+        for row, data, bounds in pieces(separated(batch.column(2))):
             _, words, share = runs(data, bounds)
             grams, ends = shingles(words, share)
             full, empty = np.flatnonzero(np.diff(ends)), np.flatnonzero(np.diff(ends) == 0)
@@ -75,7 +94,7 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), share[full])
             yield pa.RecordBatch.from_arrays([
                 *(c.take(pa.array(full + row)) for c in batch.columns[:2]), pa.array(keys.view(np.int64)),
-                pa.array([x.tobytes() for x in (least >> np.uint64(56)).astype(np.uint8)], pa.binary()),
+                pa.array([x.tobytes() for x in (least & np.uint64(255)).astype(np.uint8)], pa.binary()),
                 pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))], names)
 
 
@@ -219,7 +238,7 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, bounds in pieces(batch.column(batch.num_columns - 1)):
+        for row, data, bounds in pieces(separated(batch.column(batch.num_columns - 1))):
             _, words, share = runs(data, bounds)
             grams, ends = shingles(words, share)
             sets = [np.unique((grams[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(ends, ends[1:], strict=False)]
@@ -237,7 +256,7 @@ def similar_documents(docs: DataFrame, folder: str, id_col: str = "doc_id") -> D
     ``class_id`` is the least id among the documents that links connect; a
     document without links has its own.  ``links`` counts the other documents at
     0.8 or more, equal ones included.  Words are runs of letters and digits, in
-    lower case; a text of fewer than five has one shingle.  A text without words
+    lower case, and single characters in scripts without blanks; a text of fewer than five has one shingle.  A text without words
     (null, empty, only marks) is alone.  Repeated rows are documents of their
     own.  ``folder`` is a new shared folder for tables in between.
     """
@@ -264,7 +283,10 @@ def similar_documents(docs: DataFrame, folder: str, id_col: str = "doc_id") -> D
 
     wanted = stored(parts.join(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "part")
                     .join(texts.select("text_key", "row_key", "copies"), "text_key"), "wanted")
-    sets = (keyed.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["text_key"])
+    sources = keyed.select("row_key", "text")
+    if wanted.count() <= BROADCAST_KEYS:  # then other texts are not shuffled; beyond that, all of them are
+        sources = sources.join(F.broadcast(wanted.select("row_key")), "row_key", "left_semi")
+    sets = (sources.join(wanted, "row_key").dropDuplicates(["text_key"])
             .select("part", "n", "text_key", "copies", "text")
             .mapInArrow(_shingle_sets, "part bigint, n bigint, text_key bigint, copies bigint, grams binary"))
     links = stored(by_group(in_blocks(sets, SHINGLE_BLOCK), "part", verify, "text_key bigint, root bigint, links bigint"), "links")
