@@ -89,13 +89,20 @@ def template_windows(texts: DataFrame, keep: list[str | Column], text_col: str =
     words have no window.
     """
     def both(words: Column) -> Column:
-        return _let(F.transform(words, lambda w: F.xxhash64(_canonical(w))), lambda plain: F.zip_with(
-            _windows(plain), _windows(F.zip_with(words, plain, lambda w, h: F.when(_is_name(w), F.xxhash64(F.lit(_NAME))).otherwise(h))),
-            lambda a, b: F.when(a == b, F.array(a)).otherwise(F.array(a, b))))
-
-    windows = texts.select(*keep, F.posexplode(_let(_words(F.coalesce(F.col(text_col), F.lit(""))), both)).alias("place", "hashes"))
-    kept = [c for c in windows.columns if c != "hashes"]
-    return windows.select(*kept, F.posexplode("hashes").alias("named", "hash"))
+        """Hashes of all windows with names as words, then with placeholders for them, or null where that is the same."""
+        def add_named(plain: Column, hashes: Column) -> Column:
+            named = _windows(F.zip_with(words, plain, lambda w, h: F.when(_is_name(w), F.xxhash64(F.lit(_NAME))).otherwise(h)))
+            return F.concat(hashes, F.zip_with(hashes, named, lambda a, b: F.when(a != b, b)))
+
+        return _let(F.transform(words, lambda w: F.xxhash64(_canonical(w))),
+                    lambda plain: _let(_windows(plain), lambda hashes: add_named(plain, hashes)))
+
+    hashed = texts.select(*keep, _let(_words(F.coalesce(F.col(text_col), F.lit(""))), both).alias("hashes"))
+    kept = [c for c in hashed.columns if c != "hashes"]
+    hashed = hashed.withColumn("_size", F.expr("int(size(hashes) div 2)"))
+    # An inner explode would make Spark add a filter on the array's size, and so compute all hashes twice.
+    return hashed.select(*kept, "_size", F.posexplode_outer("hashes").alias("_at", "hash")).filter("hash IS NOT NULL").select(
+        *kept, (F.col("_at") % F.col("_size")).alias("place"), (F.col("_at") >= F.col("_size")).cast("int").alias("named"), "hash")
 
 
 def _phrases(words: Column, length: int) -> Column:
