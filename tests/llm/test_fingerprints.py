@@ -45,10 +45,12 @@ def test_likeness_follows_shared_text():
 
 
 def test_versions_of_documents(spark):
-    rows = [(i, None if i == 3 else words(i, 9 * i), words(i, 9 * i), "z") for i in range(12)]
-    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, edited_text string, fingerprint_note string")
-    found = fp.compare_versions(docs, (F.lit(1), F.col("doc_id")))
+    rows = [(i, None if i == 3 else words(i, 9 * i), words(i, 9 * i), i // 6, -1) for i in range(12)]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, edited_text string, half int, n_chars long")
+    found = fp.compare_versions(docs.repartition(3, "half"), "half", ["doc_id"])
     by_id = {r.doc_id: r for r in found.collect()}
     assert found.count() == 14 and by_id[5].near_edited == 1 and by_id[3].near_edited == 0
     assert by_id[3].fingerprint == "" and by_id[11].near_next is None
-    assert fp.compare_versions(docs.limit(0), (F.lit(1), F.col("doc_id"))).count() == 0
+    assert by_id[5].near_next is None and by_id[7].near_next == fp.likeness(by_id[7].fingerprint, by_id[8].fingerprint)
+    assert by_id[5].n_chars == len(rows[5][1]) and by_id[3].n_chars == 0
+    assert fp.compare_versions(docs.limit(0), "half", ["doc_id"]).count() == 0

@@ -11,13 +11,13 @@ and so share bits.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql import types as T
 
 from tidepool.llm.text import mix, pieces
 
@@ -174,21 +174,41 @@ def fingerprint_likeness(one: str | Column, other: str | Column) -> Column:
     return run(one, other)
 
 
-def compare_versions(versions: DataFrame, order: tuple[Column, Column]) -> DataFrame:
-    """Fingerprints of each text and of its edited version, and how alike they are.
+def compare_versions(versions: DataFrame, part: str, order: Sequence[str | Column]) -> DataFrame:
+    """Fingerprints of each text and of its edited version, and how alike they and the next text are.
 
-    ``versions`` has ``doc_id``, ``text`` and ``edited_text``.  ``order`` is a
-    part and an order of rows within it (see :func:`pyspark.sql.Window`), by
-    which each text is also held against the one that follows.  Null texts count
-    as empty.
+    ``versions`` has ``text`` and ``edited_text``, which are not returned; null
+    counts as empty.  The next text is the one that follows in ``order`` within
+    ``part``; the last one has no likeness to it.  All rows of a part must lie
+    in one partition, as they do after a window over it, so that one pass over
+    sorted rows is enough.  Columns of the same names as new ones are replaced.
     """
-    text, edited = (F.coalesce(c, F.lit("")) for c in ("text", "edited_text"))
     ranks = rarity_ranks(level_counts(versions))
-    part, place = order
-    made = versions.select(
-        "*", F.length(text).cast("bigint").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        fingerprint(text, ranks).alias("fingerprint"), fingerprint(edited, ranks).alias("edited_fingerprint"))
-    following = F.lead("fingerprint").over(Window.partitionBy(part).orderBy(place))
-    return made.drop("text", "edited_text").withColumn("_next", following).withColumns({
-        "near_edited": fingerprint_likeness("fingerprint", "edited_fingerprint"),
-        "near_next": fingerprint_likeness("fingerprint", "_next")}).drop("_next")
+    added = {"fingerprint": pa.string(), "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
+    rows = versions.drop(*added).withColumns({
+        "n_chars": F.length(F.coalesce("text", F.lit(""))).cast("bigint"),
+        "edited_sha256": F.sha2(F.coalesce("edited_text", F.lit("")), 256)}).sortWithinPartitions(part, *order)
+    kept = [c for c in rows.columns if c not in ("text", "edited_text")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished(batch: pa.RecordBatch, following: list[float | None]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*batch.columns, pa.array(following, pa.float64())], [*kept, *added])
+
+        waiting, last = None, None  # a batch's last row waits for the text after it
+        for whole in batches:
+            for at in range(0, len(whole), 1024):
+                batch = whole.slice(at, 1024)
+                made, edited = (list(digests(batch.column(c), ranks)) for c in ("text", "edited_text"))
+                parts = batch.column(part).to_pylist()
+                if waiting:
+                    yield finished(waiting, [likeness(last[1], made[0]) if last[0] == parts[0] else None])
+                out = pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(made), pa.array(edited), pa.array(
+                    [likeness(a, b) for a, b in zip(made, edited, strict=True)], pa.float64())], [*kept, *list(added)[:3]])
+                yield finished(out.slice(0, len(out) - 1), [
+                    likeness(made[i], made[i + 1]) if parts[i] == parts[i + 1] else None for i in range(len(out) - 1)])
+                waiting, last = out.slice(len(out) - 1), (parts[-1], made[-1])
+        if waiting:
+            yield finished(waiting, [None])
+
+    fields = ", ".join(f"{c} {'double' if t == pa.float64() else 'string'}" for c, t in added.items())
+    return rows.mapInArrow(run, T.StructType([*rows.select(*kept).schema, *T.StructType.fromDDL(fields)]))
