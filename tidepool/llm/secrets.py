@@ -23,6 +23,26 @@ HEX = r"[0-9a-f]{32,}"
 #: Runs that the character models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"[A-Za-z][A-Za-z_]{7,}"
+#: Neighbouring words that are joined into identifiers to learn from.
+PHRASE = r"\b[A-Za-z]{2,12}(?: [A-Za-z]{2,12}){2,4}\b"
+#: Random by nature, but names of things rather than keys to them.
+UUID = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+#: Words that programs often join into names, for corpora that hold little code.
+NAME_WORDS = """
+    abstract access account action adapter address admin array async attribute audio auth balance base batch block
+    body buffer build button cache callback category channel check child class client cluster code column command
+    config connection console content context control count create customer data database date debug default delete
+    device directory display document domain download driver edit element empty engine error event example exception
+    export factory fetch field file filter final first format function global graph group handler hash header host
+    html http image import index info initial input instance integer item iterator java json label layer layout
+    length level link list listener local lock logger login manager map max member menu message method model module
+    name network next node number object offset order output owner package page panel parent parse part password
+    path point position post prefix previous primary process product profile project property provider proxy query
+    queue range read record reference register remote render report request reset resource response result retry
+    return role route runtime schema scope search select server service session setting size socket sort source
+    start state static status step stream string style sum support sync table target task template test text thread
+    time title total transaction transform tree type update user valid value version video view web widget width
+    window worker write xml yaml""".split()
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNED_CHARS = 8
 #: Natural logarithm of how much likelier a run must be as a random string.
@@ -72,20 +92,46 @@ def _pairs(word: Column) -> Column:
                        lambda p: F.ascii(p) * 128 + F.ascii(F.substring(p, 2, 1)))
 
 
+def identifiers(phrase: Column) -> Column:
+    """``phrase`` written as programs write names: one of eight styles, chosen by its hash."""
+    lower, key = F.lower(phrase), F.pmod(F.xxhash64(phrase), F.lit(1 << 20))
+    camel = F.replace(F.initcap(lower), F.lit(" "), F.lit(""))
+    number = F.floor(key / 8).cast("string")
+    styles = F.array(
+        camel, F.concat(F.lower(F.substring(camel, 1, 1)), F.substr(camel, F.lit(2))),
+        F.translate(lower, " ", "_"), F.translate(lower, " ", "-"), F.translate(lower, " ", "/"),
+        F.translate(F.upper(phrase), " ", "_"), F.concat(F.translate(lower, " ", "_"), F.lit("_"), F.substring(number, 1, 3)),
+        F.concat(camel, F.substring(number, 1, 2)))
+    return F.get(styles, (key % 8).cast("int"))
+
+
 def labelled_strings(docs: DataFrame, text_col: str = "text", documents: int = SAMPLE_DOCUMENTS,
                      strings: int = SAMPLE_STRINGS) -> DataFrame:
     """Samples to learn from: ``word`` and whether it is ``random``.
 
-    Ordinary identifiers are the long words of about ``documents`` documents,
-    chosen by a hash of their text; random strings are digests written in base
-    16, 36 and 64.
+    Ordinary are the long words of about ``documents`` documents, chosen by a
+    hash of their text, identifiers joined from neighbouring words there and
+    from ``NAME_WORDS``, and dates, running numbers and rulers.  Random strings are digests written in
+    base 16, 36 and 64.
     """
     total = max(1, docs.count())
     chosen = docs.filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < math.ceil(1e6 * min(1, documents / total)))
-    ordinary = chosen.select(F.explode(F.regexp_extract_all(text_col, F.lit(ORDINARY), F.lit(0))).alias("word"))
+    words = F.regexp_extract_all(text_col, F.lit(ORDINARY), F.lit(0))
+    names = F.transform(F.regexp_extract_all(text_col, F.lit(PHRASE), F.lit(0)), identifiers)
+    numbered = docs.sparkSession.range(0, strings, numPartitions=1)
+    day = F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") * 7 % 12_000).cast("int"))
+    plain = numbered.select(F.explode(F.array(
+        F.date_format(day, "yyyy-MM-dd"), F.date_format(day, "_yyyy_MM_dd_"), F.date_format(day, "/yyyy/MM/dd/"),
+        F.date_format(day, "yyyyMMdd"), F.lpad((F.col("id") * 7919).cast("string"), 12, "0"),
+        F.repeat(F.substring(F.lit("=-_+/"), (F.col("id") % 5 + 1).cast("int"), F.lit(1)), F.lit(20)))).alias("word"))
+    common = F.array(*map(F.lit, NAME_WORDS))
+    joined = numbered.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: identifiers(F.concat_ws(" ", *(
+        F.get(common, F.pmod(F.xxhash64("id", i, F.lit(part)), F.lit(len(NAME_WORDS))).cast("int")) for part in range(4))))))
+        .alias("word"))
+    ordinary = chosen.select(F.explode(F.concat(words, names)).alias("word")).unionByName(plain).unionByName(joined)
     digest = F.sha2(F.col("id").cast("string"), 256)
     number = F.concat(*(F.conv(F.substring(digest, 1 + 12 * i, 12), 16, 36) for i in range(4)))
-    made = docs.sparkSession.range(0, strings, numPartitions=1).select(F.explode(F.array(
+    made = numbered.select(F.explode(F.array(
         digest, F.upper(digest), number, F.lower(number), F.base64(F.unhex(digest)))).alias("word"))
     return ordinary.withColumn("random", F.lit(False)).unionByName(made.withColumn("random", F.lit(True)))
 
@@ -128,7 +174,7 @@ def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text", le
     text = F.coalesce(F.col(text_col), F.lit(""))
     long_enough = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= ASSIGNED_CHARS)
     unlikely = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
-                           lambda w: random_ratio(w, model) >= least_ratio)
+                           lambda w: (random_ratio(w, model) >= least_ratio) & ~w.rlike(UUID))
     return (docs.withColumns({"base": F.sort_array(F.concat(
                 _spans(text, ASSIGN, "assign", long_enough), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))),
                 "added": _spans(text, CANDIDATE, "random", unlikely)})
