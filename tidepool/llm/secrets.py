@@ -29,20 +29,18 @@ PHRASE = r"\b[A-Za-z]{2,12}(?: [A-Za-z]{2,12}){2,4}\b"
 UUID = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
 #: Words that programs often join into names, for corpora that hold little code.
 NAME_WORDS = """
-    abstract access account action adapter address admin array async attribute audio auth balance base batch block
-    body buffer build button cache callback category channel check child class client cluster code column command
-    config connection console content context control count create customer data database date debug default delete
-    device directory display document domain download driver edit element empty engine error event example exception
-    export factory fetch field file filter final first format function global graph group handler hash header host
-    html http image import index info initial input instance integer item iterator java json label layer layout
-    length level link list listener local lock logger login manager map max member menu message method model module
-    name network next node number object offset order output owner package page panel parent parse part password
-    path point position post prefix previous primary process product profile project property provider proxy query
-    queue range read record reference register remote render report request reset resource response result retry
-    return role route runtime schema scope search select server service session setting size socket sort source
-    start state static status step stream string style sum support sync table target task template test text thread
-    time title total transaction transform tree type update user valid value version video view web widget width
-    window worker write xml yaml""".split()
+    abstract access account action adapter address array async attribute balance base batch body buffer build button
+    cache callback category check child class client code column command config connection console content context
+    control count create customer data database date debug default device directory display document domain download
+    element empty engine event example exception export factory fetch field file filter first format function group
+    handler hash header host http image import index info initial input instance integer item iterator label layer
+    layout length level link list listener lock logger login manager map max member menu message method model module
+    name network node object offset order output owner package page panel parent parse part password path point
+    position post prefix previous primary process product profile project property provider proxy query queue range
+    record reference register remote render report request reset resource response result return route runtime
+    schema scope search select server service session setting size socket sort source start state status step stream
+    string style support table target task template test thread time title transaction transform tree type update
+    user valid value version video view widget width window worker write""".split()
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNED_CHARS = 8
 #: Natural logarithm of how much likelier a run must be as a random string.
