@@ -368,6 +368,13 @@ HOURLY_MEASURES = ["cash_amt", "consume_amt", "china_amt", "abroad_amt", "high_r
                    "high_risk_mcc_a_amt", "rmb_amt"]
 
 
+def _deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Population deviation of ``n`` decimals from their sum and sum of squares; exact before the root unless they are huge."""
+    exact = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total)).cast("double")
+    rough = F.greatest(n * squares.cast("double") - total.cast("double") * total.cast("double"), F.lit(0.0))
+    return F.when(n > 0, F.sqrt(F.coalesce(exact, rough)) / n)
+
+
 def hourly_rollup_features(txn: DataFrame) -> DataFrame:
     """Per (card, merchant, hour) bucket aggregates rolled over six horizons per card.
 
@@ -376,6 +383,9 @@ def hourly_rollup_features(txn: DataFrame) -> DataFrame:
     rolled counts add up transactions.  Also the population deviation of bucket
     purchase sums per card, purchase count and sum per (card, merchant) over
     the same horizons, and short-over-long ratios of mean amounts.
+
+    A card's frames are the same for all its merchants in an hour, so they are
+    read from one row per card and hour.
     """
     measures = measure_columns()
     base = txn.select("SD_PAN", "SD_RETL_ID", F.date_trunc("hour", "txn_ts").alias("hour_start"),
@@ -383,29 +393,41 @@ def hourly_rollup_features(txn: DataFrame) -> DataFrame:
     aggs = []
     for m in HOURLY_MEASURES:
         aggs += [F.max(m).alias(f"{m}_max_hour"), F.count(m).alias(f"{m}_count_hour"), F.sum(m).alias(f"{m}_sum_hour")]
-    buckets = base.groupBy("SD_PAN", "SD_RETL_ID", "hour_start").agg(*aggs).withColumn(
-        "hour_secs", F.unix_seconds("hour_start"))
+    buckets = stored(base.groupBy("SD_PAN", "SD_RETL_ID", "hour_start").agg(*aggs).withColumn(
+        "hour_secs", F.unix_seconds("hour_start")), "hourly_buckets")
+    merge = {"max": F.max, "count": F.sum, "sum": F.sum}
+    spent = F.col("consume_amt_sum_hour")
+    hours = buckets.groupBy("SD_PAN", "hour_secs").agg(
+        *[f(f"{m}_{k}_hour").alias(f"{m}_{k}") for m in HOURLY_MEASURES for k, f in merge.items()],
+        F.count(spent).alias("buckets"), F.try_sum(F.try_multiply(spent, spent)).alias("squares"))
+
     card = Window.partitionBy("SD_PAN").orderBy("hour_secs")
     pair = Window.partitionBy("SD_PAN", "SD_RETL_ID").orderBy("hour_secs")
-    cols = []
+    of_card, of_pair, deviations = [], [], []
     for h, label in TIME_HORIZONS:
         w = card.rangeBetween(-h, -1)
         for m in HOURLY_MEASURES:
-            cols += [F.max(f"{m}_max_hour").over(w).alias(f"{m}_max_card_{label}"),
-                     F.coalesce(F.sum(f"{m}_count_hour").over(w), F.lit(0)).alias(f"{m}_count_card_{label}"),
-                     F.sum(f"{m}_sum_hour").over(w).alias(f"{m}_sum_card_{label}")]
-        cols.append(F.stddev_pop("consume_amt_sum_hour").over(w).alias(f"consume_amt_std_card_{label}"))
+            of_card += [F.max(f"{m}_max").over(w).alias(f"{m}_max_card_{label}"),
+                        F.coalesce(F.sum(f"{m}_count").over(w), F.lit(0)).alias(f"{m}_count_card_{label}"),
+                        F.sum(f"{m}_sum").over(w).alias(f"{m}_sum_card_{label}")]
+        of_card += [F.sum("buckets").over(w).alias(f"buckets_{label}"), F.try_sum("squares").over(w).alias(f"squares_{label}")]
+        deviations.append(_deviation(F.col(f"buckets_{label}"), F.col(f"consume_amt_sum_card_{label}"),
+                                     F.col(f"squares_{label}")).alias(f"consume_amt_std_card_{label}"))
         wp = pair.rangeBetween(-h, -1)
-        cols += [F.coalesce(F.sum("consume_amt_count_hour").over(wp), F.lit(0)).alias(f"consume_amt_count_pair_{label}"),
-                 F.sum("consume_amt_sum_hour").over(wp).alias(f"consume_amt_sum_pair_{label}")]
-    rolled = spread(buckets, "SD_PAN").select("*", *cols)
+        of_pair += [F.coalesce(F.sum("consume_amt_count_hour").over(wp), F.lit(0)).alias(f"consume_amt_count_pair_{label}"),
+                    F.sum("consume_amt_sum_hour").over(wp).alias(f"consume_amt_sum_pair_{label}")]
+    by_hour = spread(hours, "SD_PAN").select("SD_PAN", "hour_secs", *of_card).select("*", *deviations)
+    rolled = spread(buckets, "SD_PAN", "SD_RETL_ID").select("*", *of_pair).join(by_hour, ["SD_PAN", "hour_secs"])
     ratios = []
     for m in ("cash_amt", "consume_amt"):
         mean = {lbl: F.col(f"{m}_sum_card_{lbl}").cast("double") / F.col(f"{m}_count_card_{lbl}")
                 for lbl in ("1d", "7d", "15d")}
         ratios += [_ratio(mean["1d"], mean["7d"]).alias(f"{m}_mean_ratio_1d_7d"),
                    _ratio(mean["7d"], mean["15d"]).alias(f"{m}_mean_ratio_7d_15d")]
-    return rolled.select("*", *ratios).drop("hour_secs")
+    rolled_names = [c for _, label in TIME_HORIZONS for c in (
+        *[f"{m}_{k}_card_{label}" for m in HOURLY_MEASURES for k in merge], f"consume_amt_std_card_{label}",
+        f"consume_amt_count_pair_{label}", f"consume_amt_sum_pair_{label}")]
+    return rolled.select(*buckets.columns, *rolled_names, *ratios).drop("hour_secs")
 
 
 # ---------------------------------------------------------------- daily rollups
