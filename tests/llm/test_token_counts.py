@@ -50,6 +50,28 @@ def test_parts_have_as_many_tokens_as_the_whole(name):
     check()
 
 
+def test_words_are_encoded_once_and_add_up_to_the_whole(monkeypatch):
+    assert [token_counts.drops_blanks(path(name)) for name in FILES] == [True, False, False]
+    monkeypatch.setattr(token_counts, "_known", {})
+    encoder, seen = token_counts.batch_encoder, []
+
+    def watched(file):
+        lengths, *rest = encoder(file)
+        return (lambda texts: seen.extend(texts) or lengths(texts)), *rest
+
+    monkeypatch.setattr(token_counts, "batch_encoder", watched)
+    counts = token_counts.word_counter(path(FILES[0]))
+    assert counts(["the cat sat\non the mat"] * 3) == [whole(FILES[0], "the cat sat on the mat")] * 3
+    assert sorted(seen) == ["cat", "mat", "on", "sat", "the"]
+
+    @given(PIECES)
+    @settings(max_examples=400, deadline=None)
+    def check(text):
+        assert counts([text, text + "x" * 70]) == [whole(FILES[0], text), whole(FILES[0], text + "x" * 70)]
+
+    check()
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_equal_those_of_whole_texts(spark, name):
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens string")

@@ -3,13 +3,14 @@
 An Arrow function gets texts and returns lengths only.  It encodes consecutive
 texts in batches of about equal bytes, and cuts long texts where no token can
 reach across, so memory follows neither the number of rows nor the longest text.
+Where a tokenizer drops white space, words are encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tidepool.session import read_table
 VOCABULARY = "word_bpe_49k.json"
 #: UTF-8 bytes that are encoded together; longer texts are cut into parts of about this size.
 BATCH_BYTES = 1 << 18
+#: Words kept with their counts in each Python worker, and the longest of them; others are encoded again.
+KNOWN_WORDS, WORD_LENGTH = 1_000_000, 64
 #: Documents with more tokens do not fit into one training sequence.
 TOKEN_LIMIT = 2048
 
@@ -28,6 +31,8 @@ BLANK = "(?<=[^\\W_]) (?=[^\\W_])"
 #: Marks that end clauses in scripts without blanks.
 CLAUSE_ENDS = "。！？，、；："
 
+_known: dict[str, dict[str, int]] = {}
+
 
 def batch_encoder(path: str) -> tuple[Callable[[list[str]], list[int]], re.Pattern | None, bool]:
     """For the tokenizer in file ``path``: a counter of tokens, where texts may be cut, and whether a cut drops a blank.
@@ -76,6 +81,64 @@ def parts(text: str, cuts: re.Pattern | None, drop_blank: bool, size: int) -> It
     yield text[start:]
 
 
+def text_counter(path: str, batch_bytes: int = BATCH_BYTES) -> Callable[[Iterable[str]], list[int]]:
+    """A function from texts to their numbers of tokens that encodes about ``batch_bytes`` at once."""
+    lengths, cuts, drop_blank = batch_encoder(path)
+
+    def count(texts: Iterable[str]) -> list[int]:
+        total, waiting, owners, size = [], [], [], 0
+
+        def flush() -> None:
+            for row, n in zip(owners, lengths(waiting), strict=True):
+                total[row] += n
+
+        for row, text in enumerate(texts):
+            total.append(0)
+            for part in parts(text, cuts, drop_blank, batch_bytes // 4):
+                waiting.append(part)
+                owners.append(row)
+                size += len(part.encode())
+                if size >= batch_bytes:
+                    flush()
+                    waiting, owners, size = [], [], 0
+        flush()
+        return total
+
+    return count
+
+
+def drops_blanks(path: str) -> bool:
+    """Whether no token of the tokenizer in file ``path`` holds or depends on white space."""
+    if path.endswith(".model"):
+        return False
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    blank, line, whole, first, kept, bare = [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in (" ", "\n", "to \n be", "to", " be", "be")]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return not (blank or line) and kept == bare and whole == first + bare and not any(re.search(r"\s", t.content) for t in added)
+
+
+def word_counter(path: str, batch_bytes: int = BATCH_BYTES) -> Callable[[Iterable[str]], list[int]]:
+    """Like :func:`text_counter`, for tokenizers that drop white space: what lies between blanks is counted apart."""
+    count, known = text_counter(path, batch_bytes), _known.setdefault(path, {})
+
+    def tokens(text: str) -> int:
+        words = text.replace("\n", " ").split(" ")
+        try:
+            return sum(map(known.__getitem__, words))
+        except KeyError:
+            pass
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = [w for w in dict.fromkeys(words) if w not in known and len(w) <= WORD_LENGTH]
+        known.update(zip(new, count(new), strict=True))
+        return sum(known[w] for w in words if len(w) <= WORD_LENGTH) + sum(count(w for w in words if len(w) > WORD_LENGTH))
+
+    return lambda texts: [tokens(t) for t in texts]
+
+
 def token_count(text: str | Column, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> Column:
     """The number of tokens of each whole text; null and empty texts have none.
 
@@ -85,25 +148,9 @@ def token_count(text: str | Column, tokenizer: str, batch_bytes: int = BATCH_BYT
     """
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths, cuts, drop_blank = batch_encoder(tokenizer)
+        counts = (word_counter if drops_blanks(tokenizer) else text_counter)(tokenizer, batch_bytes)
         for texts in batches:
-            total = [0] * len(texts)
-            waiting, owners, size = [], [], 0
-
-            def flush() -> None:
-                for row, n in zip(owners, lengths(waiting), strict=True):
-                    total[row] += n
-
-            for row, value in enumerate(texts):
-                for part in parts(value.as_py() or "", cuts, drop_blank, batch_bytes // 4):
-                    waiting.append(part)
-                    owners.append(row)
-                    size += len(part.encode())
-                    if size >= batch_bytes:
-                        flush()
-                        waiting, owners, size = [], [], 0
-            flush()
-            yield pa.array(total, pa.int64())
+            yield pa.array(counts(t.as_py() or "" for t in texts), pa.int64())
 
     return count(F.col(text) if isinstance(text, str) else text)
 
