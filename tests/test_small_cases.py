@@ -123,6 +123,21 @@ def test_cogroup_missing_side_is_empty(spark):
     assert got["c"] == ([], [6, 7]) and got["a"] == ([Decimal("1.00")], [4])
 
 
+def test_pairs_of_one_large_batch_are_spread_over_tasks(spark):
+    # One goods id, and all rows arrive at one moment: a single batch holds every pair.
+    n = 2100
+    rows = spark.range(n).select("id", F.lit("g").alias("goods_id"), F.lit(ts(0)).alias("event_ts"))
+    t = rows.select(F.col("id").alias("tick_id"), "goods_id", F.lit(1).cast("decimal(18,2)").alias("goods_price"), "event_ts")
+    i = rows.select(F.col("id").cast("string").alias("item_id"), "goods_id", F.lit(1).alias("qty"), "event_ts",
+                    F.col("id").alias("arrival_seq"))
+    number = F.col("tick_id") * n + F.col("item_id").cast("bigint")
+    got = (goods.per_batch_goods_item_join(t, i).groupBy(F.spark_partition_id().alias("task"))
+           .agg(F.count(F.lit(1)).alias("pairs"), F.sum(number).alias("numbers")).collect())
+    assert sum(r.pairs for r in got) == n * n
+    assert sum(r.numbers for r in got) == n * n * (n * n - 1) // 2  # every pair once
+    assert max(r.pairs for r in got) < n * n / 2
+
+
 def test_zip_by_position(spark):
     left = spark.createDataFrame([(i, v) for i, v in enumerate([1, 2, 3, 4])], "s bigint, a int")
     right = spark.createDataFrame([(i, v) for i, v in enumerate([3, 4, 5, 6])], "t bigint, b int")
