@@ -269,6 +269,32 @@ def test_trailing_frames_equal_a_plain_search(spark):
     assert {r.id: tuple(r) for r in found.collect()} == expected
 
 
+def test_trailing_frames_move_rows_only_where_they_are_needed(spark, monkeypatch):
+    """Made-up purchases five hours apart: no frame begins in an hour that holds another one."""
+    rows = spark.range(200).selectExpr("'a' AS k", "id", "id * 5 * 3600 + 60 AS secs", "1 AS n")
+    dealt, spread = {}, history.spread
+    monkeypatch.setattr(history, "spread", lambda df, *keys: dealt.update({keys: df.count()}) or spread(df, *keys))
+    measures = [history.Measure("count", "n", {f"n_{h}": h for h in (1, 12, 24, 168)})]
+    found = {r.id: tuple(r)[1:] for r in history.trailing(rows, rows, ["k"], ["id"], measures).collect()}
+    assert found[0] == (0, 0, 0, 0) and found[199] == (0, 2, 4, 33)
+    assert max(dealt.values()) == 200
+
+
+def test_trailing_frames_of_repeated_and_unmatched_points(spark):
+    data = spark.createDataFrame([("a", 10, 1), ("a", 10, 1), ("a", 20, None), ("b", 4000, 5)], "k string, secs long, n int")
+    points = spark.createDataFrame([("a", 20, "x"), ("a", 20, "x"), ("a", 20, None), ("a", 3610, "y"), ("a", 3611, "z"), ("c", 20, "x")],
+                                   "k string, secs long, id string")
+    measures = [history.Measure(f, "n", {f"{f}_1": 1, f"{f}_2": 2}) for f in ("sum", "count")]
+
+    def found(data, points):
+        return sorted(history.trailing(data, points, ["k"], ["k", "id"], measures).collect(), key=str)
+
+    assert found(data, points) == [("a", "x", 2, 2, 2, 2), ("a", "y", 2, 2, 2, 2), ("a", "z", None, 2, 0, 2), ("a", None, 2, 2, 2, 2),
+                                   ("c", "x", None, None, 0, 0)]
+    assert found(data.limit(0), points.filter("k = 'c'")) == [("c", "x", None, None, 0, 0)]
+    assert found(data, points.limit(0)) == []
+
+
 def _txn_line(date="20240301 10:00:00.100", pan="6200000000000001", country="156", fields=43, pad=""):
     f = [""] * fields
     f[0], f[5], f[25], f[27], f[29], f[31] = date, "12.50", pan, country, "000001", "PU"
