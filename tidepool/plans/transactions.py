Same-merchant counts: find the last merchants once

Symptom: same_merchant_counts wrote 335 MB of shuffle and read 365 MB for 257,464 transactions.
Evidence: counting reads the last merchant of each transaction three times, and each time the frames that find it were read and computed again. Frames that moved whole transactions made up most of the rest.
Fix: the last merchants are stored once below the shared folder, as the scoring features do, and counts read them from there. Frames already move only the rows that a later transaction needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 911 s, shuffle 3.85 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 201 -> 137 MB; at 6 GB of input CPU 3573 -> 2812 s, shuffle 23.10 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 4.57 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 973 -> 829 s, shuffle 3.85 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 137 MB.

@@ -323,7 +323,8 @@ def same_merchant_counts(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     rows = with_same_value_rows(card_blocks(m, block_rows), {"same_merchant": "_m"}).filter("own").select(
         *KEY, *[f"same_merchant_{n}t" for n in ROW_SIZES])
     known, measures = with_last_values(m, {"same_merchant": "_m"})
-    counts = same_value_time_counts(known, time_frames(known, *measures), ["same_merchant"])
+    last = stored(time_frames(known, *measures), "last_merchants")  # read three times
+    counts = same_value_time_counts(known, last, ["same_merchant"])
     return rows.join(counts, KEY, "left").fillna(0)
 
 
