Trend ratios: carry ratios over rows with their transaction

Symptom: card_trend_ratios shuffled 228 MB for 257,464 transactions.
Evidence: half of it were frames of hours that moved whole transactions, which no longer happens (128 MB left in local runs). Of the rest, 20 MB joined ratios over rows to ratios over days by card, time and trace number.
Fix: ratios over rows are computed first and travel with their transaction to its frames of days, so that join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 704 -> 658 s, shuffle 2.58 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 2624 -> 1926 s, shuffle 15.40 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.01 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 711 -> 878 s, shuffle 2.58 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -24,6 +24,8 @@ and hour or day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,12 +204,14 @@ def _prev_rows(n: int) -> Window:
     return card_rows().rowsBetween(-n, -1)
 
 
-def time_frames(txn: DataFrame, *measures: Measure, points: DataFrame | None = None) -> DataFrame:
+def time_frames(txn: DataFrame, *measures: Measure, points: DataFrame | None = None, keep: Sequence[str] = (),
+                times: DataFrame | None = None) -> DataFrame:
     """``measures`` over each card's earlier transactions, the current second left out; keeps ``secs``.
 
-    One row for each of ``points``, transactions of ``txn``; by default for all.
+    One row for each of ``points``, transactions of ``txn``, with their columns ``keep``; by default for all.
+    ``times`` is as in :func:`~tidepool.operators.history.trailing`.
     """
-    return trailing(txn, txn if points is None else points, ["SD_PAN"], [*KEY, "secs"], measures)
+    return trailing(txn, txn if points is None else points, ["SD_PAN"], [*KEY, "secs", *keep], measures, "secs", times)
 
 
 def amount_measures(horizons: list[tuple[int, str]] = TIME_HORIZONS) -> list[Measure]:
@@ -337,8 +341,12 @@ def amount_deviation_features(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> D
 
 
 def card_trend_ratios(txn: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    times = time_frames(txn, *amount_measures([(d * DAY, f"{d}d") for d in (1, 7, 15)])[:2])
-    return times.select(*KEY, *trend_time_columns()).join(_row_features(txn, trend_row_columns(), block_rows), KEY)
+    rows = _row_features(txn, [F.col("secs"), F.col("place"), *trend_row_columns()], block_rows).dropna(subset=KEY)
+    # Ratios over rows travel with their transaction, so the two kinds need no join; its place tells repeated keys apart.
+    ratios = ["ratio_1t_7t", "ratio_7t_15t"]
+    found = time_frames(txn, *amount_measures([(d * DAY, f"{d}d") for d in (1, 7, 15)])[:2],
+                        points=rows, keep=["place", *ratios], times=txn)
+    return found.select(*KEY, *trend_time_columns(), *ratios)
 
 
 def amount_columns() -> list[Column]:
